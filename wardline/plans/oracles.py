@@ -1,8 +1,438 @@
 """DuckDB SQL stating what the exactly defined jobs return (used as test oracles).
 
 Views named after the tables (icu_hours, alert_scores, hospitals,
-run_configs) are expected. ``CLEAN_HOURS`` is the shared CTE of the clean
-hourly table the other statements build on.
+run_configs) are expected. The statements are written independently of the
+Spark plans: plain SQL over the whole tables, with the same definitions.
 """
 
-ORACLES: dict[str, str] = {}
+from wardline.schema import LABS, MEASUREMENTS, VITALS
+
+
+def _nullify(c: str) -> str:
+    return f"CASE WHEN {c} = -9999 OR isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+_RAW_CLEANED = ", ".join(
+    ["record_id", "Paciente", "ICULOS", "Day"] + [_nullify(c) for c in MEASUREMENTS]
+    + [_nullify("Age"), "Gender", "SepsisLabel", "hospital_id", "charted_at", "received_at", "source_file"])
+
+# Raw rows with missing codes and NaN turned into NULL.
+SENTINEL_TO_NULL_SQL = f"SELECT {_RAW_CLEANED} FROM icu_hours"
+
+# Shared CTE prefix: H is the clean hourly table.
+CLEAN_HOURS_CTE = f"""
+WITH nulled AS ({SENTINEL_TO_NULL_SQL}),
+valid AS (
+  SELECT * FROM nulled
+  WHERE ICULOS >= 1 AND SepsisLabel IN (0, 1) AND Day = (ICULOS - 1) // 24 + 1
+),
+H AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Paciente, ICULOS
+                                 ORDER BY received_at DESC, record_id DESC) AS rn
+    FROM valid) WHERE rn = 1
+)
+"""
+
+CLEAN_HOURS_SQL = CLEAN_HOURS_CTE + "SELECT * FROM H"
+
+SIRS_SQL = CLEAN_HOURS_CTE + """
+, s AS (
+  SELECT Paciente, ICULOS,
+    CASE WHEN Temp > 38 OR Temp < 36 THEN 1 ELSE 0 END AS sirs_temp,
+    CASE WHEN HR > 90 THEN 1 ELSE 0 END AS sirs_hr,
+    CASE WHEN Resp > 20 THEN 1 ELSE 0 END AS sirs_rr,
+    CASE WHEN WBC > 12000 OR WBC < 4000 THEN 1 ELSE 0 END AS sirs_wbc
+  FROM H)
+SELECT *, sirs_temp + sirs_hr + sirs_rr + sirs_wbc AS sirs_score FROM s
+"""
+
+QSOFA_SQL = CLEAN_HOURS_CTE + """
+, q AS (
+  SELECT Paciente, ICULOS,
+    CASE WHEN Resp >= 22 THEN 1 ELSE 0 END AS qsofa_rr,
+    CASE WHEN SBP <= 100 THEN 1 ELSE 0 END AS qsofa_pas
+  FROM H)
+SELECT *, qsofa_rr + qsofa_pas AS qsofa_score_partial FROM q
+"""
+
+DROP_MISSING_LACTATE_SQL = CLEAN_HOURS_CTE + "SELECT Paciente, ICULOS, Lactate AS value FROM H WHERE Lactate IS NOT NULL"
+
+_ORDER = "PARTITION BY Paciente ORDER BY ICULOS"
+_ORDER_DESC = "PARTITION BY Paciente ORDER BY ICULOS DESC"
+_RUN = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def _interp(c: str) -> str:
+    a = f"last_value({c} IGNORE NULLS) OVER (w_asc {_RUN})"
+    i0 = f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER (w_asc {_RUN})"
+    b = f"last_value({c} IGNORE NULLS) OVER (w_desc {_RUN})"
+    i1 = f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER (w_desc {_RUN})"
+    return f"{a} AS a_{c}, {i0} AS i0_{c}, {b} AS b_{c}, {i1} AS i1_{c}"
+
+
+def _interp_final(c: str) -> str:
+    return (f"coalesce({c}, a_{c} + (b_{c} - a_{c}) * (pos - i0_{c}) / (i1_{c} - i0_{c}), a_{c}, b_{c}) AS {c}")
+
+
+def _bounded(c: str, limit: int = 12, backward: bool = True) -> str:
+    f = f"last_value({c} IGNORE NULLS) OVER (w_asc ROWS BETWEEN {limit} PRECEDING AND CURRENT ROW)"
+    b = f"first_value({c} IGNORE NULLS) OVER (w_asc ROWS BETWEEN CURRENT ROW AND {limit} FOLLOWING)"
+    return f"coalesce({c}, {f}, {b}) AS {c}" if backward else f"coalesce({c}, {f}) AS {c}"
+
+
+_POSITIONED = CLEAN_HOURS_CTE + f"""
+, P AS (SELECT *, row_number() OVER ({_ORDER}) AS pos FROM H)
+"""
+_WINDOWS = f"WINDOW w_asc AS ({_ORDER}), w_desc AS ({_ORDER_DESC})"
+
+_INTERP_STAGE = f"""
+, I AS (SELECT *, {", ".join(_interp(c) for c in VITALS)} FROM P {_WINDOWS})
+"""
+
+INTERPOLATE_LINEAR_SQL = _POSITIONED + _INTERP_STAGE + f"""
+SELECT Paciente, ICULOS, {", ".join(_interp_final(c) for c in VITALS)} FROM I
+"""
+
+FORWARD_FILL_SQL = _POSITIONED + f"""
+SELECT Paciente, ICULOS, {", ".join(_bounded(c, backward=False) for c in LABS)} FROM P {_WINDOWS}
+"""
+
+BOUNDED_FILL_SQL = _POSITIONED + f"""
+SELECT Paciente, ICULOS, {", ".join(_bounded(c) for c in LABS)} FROM P {_WINDOWS}
+"""
+
+GLOBAL_MEAN_FILL_SQL = CLEAN_HOURS_CTE + f"""
+, M AS (SELECT {", ".join(f"avg({c}) AS m_{c}" for c in MEASUREMENTS)} FROM H)
+SELECT Paciente, ICULOS, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in MEASUREMENTS)} FROM H, M
+"""
+
+_MEAN_STAGES = _POSITIONED + _INTERP_STAGE + f"""
+, F AS (
+  SELECT Paciente, ICULOS, {", ".join(_interp_final(c) for c in VITALS)},
+         {", ".join(_bounded(c) for c in LABS)}
+  FROM I {_WINDOWS}),
+M AS (SELECT {", ".join(f"avg({c}) AS m_{c}" for c in MEASUREMENTS)} FROM F),
+MEAN_IMPUTED AS (
+  SELECT F.Paciente, F.ICULOS, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in MEASUREMENTS)} FROM F, M)
+"""
+
+IMPUTE_MEAN_SQL = _MEAN_STAGES + "SELECT * FROM MEAN_IMPUTED"
+
+
+def _neighbor(c: str) -> str:
+    same_prev = "coalesce(lag(Day) OVER w_asc = Day, false)"
+    nxt = f"CASE WHEN lead(Day) OVER w_asc = Day THEN lead({c}) OVER w_asc END"
+    return (f"coalesce({c}, CASE WHEN {same_prev} AND ({nxt}) IS NOT NULL "
+            f"THEN (coalesce(lag({c}) OVER w_asc, 0) + ({nxt})) / 2 ELSE 0 END) AS {c}")
+
+
+NEIGHBOR_MEAN_FILL_SQL = CLEAN_HOURS_CTE + f"""
+SELECT Paciente, ICULOS, {", ".join(_neighbor(c) for c in VITALS)} FROM H WINDOW w_asc AS ({_ORDER})
+"""
+
+
+def _day_mean(c: str) -> str:
+    return f"coalesce({c}, avg({c}) OVER (PARTITION BY Paciente, Day), 0) AS {c}"
+
+
+DAY_MEAN_FILL_SQL = CLEAN_HOURS_CTE + f"""
+SELECT Paciente, ICULOS, {", ".join(_day_mean(c) for c in LABS)} FROM H
+"""
+
+IMPUTE_CUSTOM_MEAN_SQL = CLEAN_HOURS_CTE + f"""
+SELECT Paciente, ICULOS, {", ".join(_day_mean(c) for c in LABS)}, {", ".join(_neighbor(c) for c in VITALS)}
+FROM H WINDOW w_asc AS ({_ORDER})
+"""
+
+EMPTY_COLUMNS_SQL = CLEAN_HOURS_CTE + f"""
+, C AS (SELECT Paciente, {", ".join(f"count({c}) AS {c}" for c in MEASUREMENTS)} FROM H GROUP BY Paciente),
+L AS (UNPIVOT C ON {", ".join(MEASUREMENTS)} INTO NAME column_name VALUE observed)
+SELECT Paciente, column_name,
+       CASE WHEN column_name IN ({", ".join(f"'{c}'" for c in VITALS)}) THEN 'vital' ELSE 'lab' END AS block
+FROM L WHERE observed = 0
+"""
+
+_FLAGS_STAGES = _MEAN_STAGES + """
+, SC AS (
+  SELECT MI.Paciente, MI.ICULOS, H.SepsisLabel,
+    (CASE WHEN MI.Resp >= 22 THEN 1 ELSE 0 END) + (CASE WHEN MI.SBP <= 100 THEN 1 ELSE 0 END) AS qsofa_score_partial,
+    (CASE WHEN MI.Temp > 38 OR MI.Temp < 36 THEN 1 ELSE 0 END) + (CASE WHEN MI.HR > 90 THEN 1 ELSE 0 END)
+      + (CASE WHEN MI.Resp > 20 THEN 1 ELSE 0 END) + (CASE WHEN MI.WBC > 12000 OR MI.WBC < 4000 THEN 1 ELSE 0 END)
+      AS sirs_score
+  FROM MEAN_IMPUTED MI JOIN H USING (Paciente, ICULOS)),
+FLAGS AS (
+  SELECT Paciente,
+    max(CASE WHEN SepsisLabel >= 1 THEN 1 ELSE 0 END)::INT AS label_flag,
+    max(CASE WHEN qsofa_score_partial >= 2 THEN 1 ELSE 0 END)::INT AS qsofa_flag,
+    max(CASE WHEN sirs_score >= 2 THEN 1 ELSE 0 END)::INT AS sirs_flag
+  FROM SC GROUP BY Paciente),
+STRATA AS (SELECT Paciente, label_flag::VARCHAR || qsofa_flag::VARCHAR || sirs_flag::VARCHAR AS Grupo FROM FLAGS)
+"""
+
+PATIENT_FLAGS_SQL = _FLAGS_STAGES + "SELECT * FROM FLAGS"
+PATIENT_STRATA_SQL = _FLAGS_STAGES + "SELECT * FROM STRATA"
+ATTACH_STRATUM_SQL = _FLAGS_STAGES + "SELECT Paciente, ICULOS, Grupo FROM H JOIN STRATA USING (Paciente)"
+
+# Stratum counts are fixed by the quotas even though membership is open.
+STRATUM_COUNTS_SQL = _FLAGS_STAGES + """
+, G AS (SELECT Grupo, count(*) AS n_g FROM STRATA GROUP BY Grupo),
+Q0 AS (SELECT *, sum(n_g) OVER () AS n FROM G),
+Q1 AS (SELECT *, n - CAST(ceil(0.3 * n) AS BIGINT) AS n_train FROM Q0),
+Q2 AS (SELECT *, (n_train * n_g) // n AS base, (n_train * n_g) % n AS rem FROM Q1),
+Q3 AS (SELECT *, n_train - sum(base) OVER () AS leftover,
+              row_number() OVER (ORDER BY rem DESC, Grupo) AS seat FROM Q2),
+Q AS (SELECT Grupo, n_g, base + CASE WHEN seat <= leftover THEN 1 ELSE 0 END AS train FROM Q3),
+PARTS AS (
+  SELECT 'all' AS subset, Grupo, n_g AS patients FROM Q
+  UNION ALL SELECT 'train', Grupo, train FROM Q WHERE train > 0
+  UNION ALL SELECT 'test', Grupo, n_g - train FROM Q WHERE n_g - train > 0)
+SELECT subset, Grupo, patients::BIGINT AS patients,
+       row_number() OVER (PARTITION BY subset ORDER BY patients DESC, Grupo)::INT AS rank
+FROM PARTS
+"""
+
+HOSPITAL_STRATUM_COUNTS_SQL = _FLAGS_STAGES + """
+, SP AS (SELECT DISTINCT hospital_id, Paciente FROM H),
+PER AS (SELECT hospital_id, Grupo, count(*) AS patients FROM SP JOIN STRATA USING (Paciente)
+        GROUP BY hospital_id, Grupo),
+TOT AS (SELECT hospital_id, count(*) AS site_patients FROM SP GROUP BY hospital_id)
+SELECT hospital_id, Grupo, hospital_code, patients::BIGINT AS patients, patients / site_patients AS share
+FROM PER JOIN TOT USING (hospital_id) LEFT JOIN hospitals USING (hospital_id)
+"""
+
+CLASS_WEIGHTS_SQL = CLEAN_HOURS_CTE + """
+, C AS (SELECT count(*) FILTER (WHERE SepsisLabel = 1) AS pos, count(*) FILTER (WHERE SepsisLabel = 0) AS neg FROM H)
+SELECT Paciente, ICULOS, SepsisLabel,
+       CASE WHEN SepsisLabel = 1 THEN neg / pos ELSE 1.0 END::DOUBLE AS weight
+FROM H, C
+"""
+
+SCORED_HOURS_CTE = CLEAN_HOURS_CTE + """
+, VS AS (SELECT * FROM alert_scores WHERE score IS NOT NULL AND NOT isnan(score) AND score >= 0 AND score <= 1),
+LS AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, Paciente, ICULOS
+                                 ORDER BY emitted_at DESC, score_id DESC) AS rn FROM VS) WHERE rn = 1),
+S AS (
+  SELECT LS.model_name, LS.Paciente, LS.ICULOS, H.SepsisLabel AS label, LS.score,
+         CASE WHEN LS.score >= 0.5 THEN 1 ELSE 0 END AS prediction, H.hospital_id
+  FROM LS JOIN H USING (Paciente, ICULOS))
+"""
+
+SCORED_HOURS_SQL = SCORED_HOURS_CTE + "SELECT model_name, Paciente, ICULOS, label, score, prediction FROM S"
+
+_COUNTS = """
+  count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
+  count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+  count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+  count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+  count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp
+"""
+
+CONFUSION_MATRIX_SQL = SCORED_HOURS_CTE + f"""
+, CM AS (SELECT model_name, {_COUNTS} FROM S GROUP BY model_name)
+SELECT model_name, tn, fp, fn, tp FROM CM
+"""
+
+ACCURACY_SQL = SCORED_HOURS_CTE + f"""
+, CM AS (SELECT model_name, {_COUNTS} FROM S GROUP BY model_name)
+SELECT model_name, rows, (tn + tp) / rows AS accuracy FROM CM
+"""
+
+_F1 = "CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END"
+
+F1_SCORE_SQL = SCORED_HOURS_CTE + f"""
+, CM AS (SELECT model_name, {_COUNTS} FROM S GROUP BY model_name)
+SELECT model_name, {_F1} AS f1 FROM CM
+"""
+
+# Per model and distinct score, descending: own counts, cumulative counts, next score's counts.
+_POINTS = """
+, PT AS (SELECT model_name, score, count(*) FILTER (WHERE label = 1) AS tp,
+                count(*) FILTER (WHERE label = 0) AS fp FROM S GROUP BY model_name, score),
+PTS AS (
+  SELECT *, sum(tp) OVER wd AS tps, sum(fp) OVER wd AS fps,
+         lead(tp) OVER (PARTITION BY model_name ORDER BY score DESC) AS next_tp,
+         lead(fp) OVER (PARTITION BY model_name ORDER BY score DESC) AS next_fp,
+         row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS desc_rank,
+         sum(tp) OVER (PARTITION BY model_name) AS pos, sum(fp) OVER (PARTITION BY model_name) AS neg,
+         count(*) OVER (PARTITION BY model_name) AS n_points
+  FROM PT WINDOW wd AS (PARTITION BY model_name ORDER BY score DESC
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+ROC_CURVE_SQL = SCORED_HOURS_CTE + _POINTS + """
+, KEPT AS (
+  SELECT * FROM PTS
+  WHERE desc_rank = 1 OR next_tp IS NULL OR NOT (next_tp = tp AND next_fp = fp))
+SELECT model_name, 0 AS point, 'inf'::DOUBLE AS threshold,
+       CASE WHEN neg = 0 THEN NULL ELSE 0.0 END AS fpr, CASE WHEN pos = 0 THEN NULL ELSE 0.0 END AS tpr
+FROM PTS WHERE desc_rank = 1
+UNION ALL
+SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY score DESC)::INT AS point,
+       score AS threshold,
+       CASE WHEN neg = 0 THEN NULL ELSE fps / neg END AS fpr,
+       CASE WHEN pos = 0 THEN NULL ELSE tps / pos END AS tpr
+FROM KEPT
+"""
+
+ROC_AUC_SQL = SCORED_HOURS_CTE + _POINTS + """
+SELECT model_name,
+  CASE WHEN max(pos) = 0 OR max(neg) = 0 THEN NULL
+       ELSE sum(fp::HUGEINT * (2 * (tps - tp) + tp)::HUGEINT)::DOUBLE / (2.0 * max(neg)::DOUBLE * max(pos)::DOUBLE)
+  END AS auc
+FROM PTS GROUP BY model_name
+"""
+
+PR_CURVE_SQL = SCORED_HOURS_CTE + _POINTS + """
+SELECT model_name, (n_points - desc_rank)::INT AS point, score AS threshold,
+       tps / (tps + fps) AS precision, CASE WHEN pos = 0 THEN 1.0 ELSE tps / pos END AS recall
+FROM PTS
+UNION ALL
+SELECT model_name, n_points::INT, NULL::DOUBLE, 1.0, 0.0 FROM PTS WHERE desc_rank = 1
+"""
+
+AVERAGE_PRECISION_SQL = SCORED_HOURS_CTE + _POINTS + """
+SELECT model_name,
+  CASE WHEN max(pos) = 0 THEN NULL ELSE sum((tp / pos) * (tps / (tps + fps))) END AS ap
+FROM PTS GROUP BY model_name
+"""
+
+_PR_F1 = SCORED_HOURS_CTE + _POINTS + """
+, PR AS (
+  SELECT model_name, (n_points - desc_rank) AS point, score AS threshold,
+         tps / (tps + fps) AS p, CASE WHEN pos = 0 THEN 1.0 ELSE tps / pos END AS r FROM PTS
+  UNION ALL SELECT model_name, n_points, NULL, 1.0, 0.0 FROM PTS WHERE desc_rank = 1),
+PF AS (SELECT *, 2 * (p * r) / (p + r + 1e-12) AS f1 FROM PR),
+BEST AS (
+  SELECT model_name, coalesce(threshold, 0.5) AS best_threshold, f1 AS best_f1 FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, point) AS rn FROM PF) WHERE rn = 1)
+"""
+
+BEST_F1_THRESHOLD_SQL = _PR_F1 + "SELECT * FROM BEST"
+
+ALERT_METRICS_BY_MODEL_SQL = _PR_F1 + f"""
+, CM AS (SELECT model_name, {_COUNTS} FROM S GROUP BY model_name),
+AUC AS (
+  SELECT model_name,
+    CASE WHEN max(pos) = 0 OR max(neg) = 0 THEN NULL
+         ELSE sum(fp::HUGEINT * (2 * (tps - tp) + tp)::HUGEINT)::DOUBLE / (2.0 * max(neg)::DOUBLE * max(pos)::DOUBLE)
+    END AS auc,
+    CASE WHEN max(pos) = 0 THEN NULL ELSE sum((tp / pos) * (tps / (tps + fps))) END AS ap
+  FROM PTS GROUP BY model_name)
+SELECT model_name, rows, positives, tn, fp, fn, tp, (tn + tp) / rows AS accuracy, {_F1} AS f1,
+       auc, ap, best_threshold, best_f1
+FROM CM JOIN AUC USING (model_name) JOIN BEST USING (model_name)
+"""
+
+ALERT_METRICS_BY_HOSPITAL_SQL = SCORED_HOURS_CTE + f"""
+, CM AS (SELECT hospital_id, model_name, {_COUNTS} FROM S GROUP BY hospital_id, model_name),
+PT AS (SELECT hospital_id, model_name, score, count(*) FILTER (WHERE label = 1) AS tp,
+              count(*) FILTER (WHERE label = 0) AS fp FROM S GROUP BY hospital_id, model_name, score),
+PTS AS (SELECT *, sum(tp) OVER (PARTITION BY hospital_id, model_name ORDER BY score DESC
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tps FROM PT),
+AUC AS (
+  SELECT hospital_id, model_name,
+    CASE WHEN sum(tp) = 0 OR sum(fp) = 0 THEN NULL
+         ELSE sum(fp::HUGEINT * (2 * (tps - tp) + tp)::HUGEINT)::DOUBLE / (2.0 * sum(fp)::DOUBLE * sum(tp)::DOUBLE)
+    END AS auc
+  FROM PTS GROUP BY hospital_id, model_name)
+SELECT hospital_id, model_name, hospital_code, rows, positives, {_F1} AS f1, auc
+FROM CM JOIN AUC USING (hospital_id, model_name) LEFT JOIN hospitals USING (hospital_id)
+"""
+
+RESOLVE_RUN_CONFIGS_SQL = """
+WITH N AS (
+  SELECT config_id, experiment_name AS experiment, run_name,
+         lower(trim(training_algorithm)) AS algorithm, lower(trim(imputation_strategy)) AS strategy
+  FROM run_configs),
+R AS (
+  SELECT *, CASE WHEN algorithm IS NULL OR algorithm NOT IN ('gbdt', 'lgbm') THEN 'unsupported algorithm'
+                 WHEN strategy IS NULL OR strategy NOT IN ('mean', 'custom-mean', 'knn', 'miceforest')
+                   THEN 'unsupported strategy' END AS reason
+  FROM N)
+SELECT config_id, experiment, run_name, algorithm, strategy,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason
+FROM R
+"""
+
+_PROFILE_COLS = list(MEASUREMENTS) + ["Age", "Gender"]
+
+MISSINGNESS_PROFILE_SQL = CLEAN_HOURS_CTE + f"""
+, L AS (
+  SELECT hospital_id, Paciente, column_name, observed FROM (
+    SELECT hospital_id, Paciente, {", ".join(f"({c} IS NOT NULL)::INT AS {c}" for c in _PROFILE_COLS)} FROM H)
+  UNPIVOT (observed FOR column_name IN ({", ".join(_PROFILE_COLS)}))),
+PP AS (SELECT hospital_id, column_name, Paciente, count(*) AS rows, sum(observed) AS observed
+       FROM L GROUP BY ALL)
+SELECT hospital_id, column_name, sum(rows)::BIGINT AS rows, sum(observed)::BIGINT AS observed,
+       1 - sum(observed) / sum(rows) AS missing_share,
+       count(*) FILTER (WHERE observed = 0)::BIGINT AS empty_patients
+FROM PP GROUP BY hospital_id, column_name
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT hospital_id, CAST(charted_at AS DATE) AS charted_date, count(*) AS rows,
+       count(DISTINCT record_id) AS messages, count(*) - count(DISTINCT record_id) AS redelivered,
+       count(DISTINCT record_id) - count(DISTINCT (Paciente, ICULOS)) AS corrections,
+       count(DISTINCT record_id) FILTER (WHERE received_at > charted_at + INTERVAL 2 HOUR) AS late
+FROM icu_hours GROUP BY ALL
+"""
+
+LATEST_PATIENT_STATUS_SQL = SCORED_HOURS_CTE + """
+, SC AS (
+  SELECT Paciente, ICULOS, charted_at,
+    (CASE WHEN Temp > 38 OR Temp < 36 THEN 1 ELSE 0 END) + (CASE WHEN HR > 90 THEN 1 ELSE 0 END)
+      + (CASE WHEN Resp > 20 THEN 1 ELSE 0 END) + (CASE WHEN WBC > 12000 OR WBC < 4000 THEN 1 ELSE 0 END)
+      AS sirs_score,
+    (CASE WHEN Resp >= 22 THEN 1 ELSE 0 END) + (CASE WHEN SBP <= 100 THEN 1 ELSE 0 END) AS qsofa_score_partial
+  FROM H),
+LAST AS (
+  SELECT Paciente, max(ICULOS) AS last_iculos, arg_max(charted_at, ICULOS) AS charted_at,
+         arg_max(sirs_score, ICULOS) AS sirs_score, arg_max(qsofa_score_partial, ICULOS) AS qsofa_score_partial,
+         max(sirs_score) AS max_sirs, max(qsofa_score_partial) AS max_qsofa
+  FROM SC GROUP BY Paciente),
+PM AS (SELECT Paciente, model_name, arg_max(score, ICULOS) AS score FROM S GROUP BY ALL),
+MP AS (SELECT Paciente, map_from_entries(list((model_name, score))) AS latest_scores FROM PM GROUP BY Paciente)
+SELECT LAST.*, coalesce(MP.latest_scores, MAP {}::MAP(VARCHAR, DOUBLE)) AS latest_scores
+FROM LAST LEFT JOIN MP USING (Paciente)
+"""
+
+ORACLES: dict[str, str] = {
+    "sentinel_to_null": SENTINEL_TO_NULL_SQL,
+    "sirs_score": SIRS_SQL,
+    "qsofa_partial": QSOFA_SQL,
+    "drop_missing": DROP_MISSING_LACTATE_SQL,
+    "interpolate_linear": INTERPOLATE_LINEAR_SQL,
+    "forward_fill": FORWARD_FILL_SQL,
+    "bounded_fill": BOUNDED_FILL_SQL,
+    "global_mean_fill": GLOBAL_MEAN_FILL_SQL,
+    "impute_mean": IMPUTE_MEAN_SQL,
+    "neighbor_mean_fill": NEIGHBOR_MEAN_FILL_SQL,
+    "day_mean_fill": DAY_MEAN_FILL_SQL,
+    "impute_custom_mean": IMPUTE_CUSTOM_MEAN_SQL,
+    "empty_columns_by_entity": EMPTY_COLUMNS_SQL,
+    "patient_flags": PATIENT_FLAGS_SQL,
+    "patient_strata": PATIENT_STRATA_SQL,
+    "attach_stratum": ATTACH_STRATUM_SQL,
+    "stratum_counts": STRATUM_COUNTS_SQL,
+    "hospital_stratum_counts": HOSPITAL_STRATUM_COUNTS_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "scored_hours": SCORED_HOURS_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "accuracy": ACCURACY_SQL,
+    "f1_score": F1_SCORE_SQL,
+    "roc_curve": ROC_CURVE_SQL,
+    "roc_auc": ROC_AUC_SQL,
+    "pr_curve": PR_CURVE_SQL,
+    "average_precision": AVERAGE_PRECISION_SQL,
+    "best_f1_threshold": BEST_F1_THRESHOLD_SQL,
+    "alert_metrics_by_model": ALERT_METRICS_BY_MODEL_SQL,
+    "alert_metrics_by_hospital": ALERT_METRICS_BY_HOSPITAL_SQL,
+    "resolve_run_configs": RESOLVE_RUN_CONFIGS_SQL,
+    "missingness_profile": MISSINGNESS_PROFILE_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "latest_patient_status": LATEST_PATIENT_STATUS_SQL,
+    "ingest_observations": CLEAN_HOURS_SQL,
+}
