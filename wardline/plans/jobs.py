@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.scores import add_qsofa, add_scores, add_sirs
-from wardline.operators import cohorts, evaluation, fills, ingest, profiling, splits
+from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest, knn, profiling, splits
 from wardline.plans import configs
 from wardline.schema import FEATURES, LABS, MEASUREMENTS, VITALS
 from wardline.session import scratch_path
@@ -121,6 +121,77 @@ def empty_columns_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fills.empty_columns_by_entity(hours(spark, tables_dir))
 
 
+def knn_fill_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital gaps filled with the plain mean of the 3 nearest rows of the patient."""
+    return knn.knn_fill_uniform(hours(spark, tables_dir)).select(*KEY, *VITALS)
+
+
+def knn_fill_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab gaps filled with the inverse-distance mean of the 5 nearest rows of the patient."""
+    return knn.knn_fill_distance(hours(spark, tables_dir)).select(*KEY, *LABS)
+
+
+def impute_knn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 'knn' strategy over the clean table."""
+    return knn.impute_knn(hours(spark, tables_dir)).select(*KEY, *MEASUREMENTS)
+
+
+# ---- imputation diagnostics ---------------------------------------------------------
+
+def imputation_variants(h: DataFrame) -> dict[str, DataFrame]:
+    """The 'mean', 'custom-mean' and 'knn' imputations of one clean table, keyed by name."""
+    return {
+        "mean": fills.impute_mean(h).select(*KEY, *MEASUREMENTS),
+        "custom-mean": fills.impute_custom_mean(h).select(*KEY, *MEASUREMENTS),
+        "knn": knn.impute_knn(h).select(*KEY, *MEASUREMENTS),
+    }
+
+
+def stack_variants(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
+    """One measurement from each imputation method, stacked and labelled by method."""
+    return diagnostics.stack_variants(imputation_variants(hours(spark, tables_dir)), column)
+
+
+def kde_comparison(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
+    """Kernel density of one measurement as observed and after each imputation method."""
+    h = hours(spark, tables_dir)
+    variants = {"original": h.select(*KEY, *MEASUREMENTS), **imputation_variants(h)}
+    return diagnostics.kde_comparison(diagnostics.stack_variants(variants, column))
+
+
+def boxplot_stats(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of one measurement per method."""
+    return diagnostics.boxplot_stats(stack_variants(spark, tables_dir, column))
+
+
+def approx_boxplot_stats(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
+    """Sketch-based quartiles with exact whiskers and outlier counts per method."""
+    return diagnostics.approx_boxplot_stats(stack_variants(spark, tables_dir, column))
+
+
+def correlation_matrix(spark: SparkSession, tables_dir: str, method: str = "original") -> DataFrame:
+    """Pairwise-complete Pearson correlations of the 22 measurements."""
+    h = hours(spark, tables_dir)
+    frame = h if method == "original" else imputation_variants(h)[method]
+    return diagnostics.correlation_matrix(frame, MEASUREMENTS)
+
+
+def correlation_difference(spark: SparkSession, tables_dir: str, base: str = "mean") -> DataFrame:
+    """Each method's correlations minus the base method's."""
+    variants = imputation_variants(hours(spark, tables_dir))
+    stacked = None
+    for name, df in variants.items():
+        part = df.select(F.lit(name).alias("method"), *MEASUREMENTS)
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return diagnostics.correlation_difference(stacked, MEASUREMENTS, base)
+
+
+def imputation_variant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per method and measurement: count, mean, spread, range and cells filled."""
+    h = hours(spark, tables_dir)
+    return diagnostics.variant_summary(h.select(*KEY, *MEASUREMENTS), imputation_variants(h), MEASUREMENTS)
+
+
 # ---- cohorts, splits, folds, weights --------------------------------------------
 
 def patient_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

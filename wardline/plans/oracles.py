@@ -82,12 +82,12 @@ def _bounded(c: str, limit: int = 12, backward: bool = True) -> str:
 
 
 _POSITIONED = CLEAN_HOURS_CTE + f"""
-, P AS (SELECT *, row_number() OVER ({_ORDER}) AS pos FROM H)
+, POS AS (SELECT *, row_number() OVER ({_ORDER}) AS pos FROM H)
 """
 _WINDOWS = f"WINDOW w_asc AS ({_ORDER}), w_desc AS ({_ORDER_DESC})"
 
 _INTERP_STAGE = f"""
-, I AS (SELECT *, {", ".join(_interp(c) for c in VITALS)} FROM P {_WINDOWS})
+, I AS (SELECT *, {", ".join(_interp(c) for c in VITALS)} FROM POS {_WINDOWS})
 """
 
 INTERPOLATE_LINEAR_SQL = _POSITIONED + _INTERP_STAGE + f"""
@@ -95,11 +95,11 @@ SELECT Paciente, ICULOS, {", ".join(_interp_final(c) for c in VITALS)} FROM I
 """
 
 FORWARD_FILL_SQL = _POSITIONED + f"""
-SELECT Paciente, ICULOS, {", ".join(_bounded(c, backward=False) for c in LABS)} FROM P {_WINDOWS}
+SELECT Paciente, ICULOS, {", ".join(_bounded(c, backward=False) for c in LABS)} FROM POS {_WINDOWS}
 """
 
 BOUNDED_FILL_SQL = _POSITIONED + f"""
-SELECT Paciente, ICULOS, {", ".join(_bounded(c) for c in LABS)} FROM P {_WINDOWS}
+SELECT Paciente, ICULOS, {", ".join(_bounded(c) for c in LABS)} FROM POS {_WINDOWS}
 """
 
 GLOBAL_MEAN_FILL_SQL = CLEAN_HOURS_CTE + f"""
@@ -436,3 +436,134 @@ ORACLES: dict[str, str] = {
     "latest_patient_status": LATEST_PATIENT_STATUS_SQL,
     "ingest_observations": CLEAN_HOURS_SQL,
 }
+
+
+def _knn_ctes(columns, k: int, weights: str, name: str) -> str:
+    """CTEs ending in ``name``: nearest-row fills as a per-patient self-join ranked by (distance, hour)."""
+    cols = list(columns)
+    m = " + ".join(f"(count({c}) > 0)::INT" for c in cols)
+    s = " + ".join(f"(t.{c} IS NOT NULL AND d.{c} IS NOT NULL)::INT" for c in cols)
+    sq = " + ".join(f"coalesce((t.{c} - d.{c}) * (t.{c} - d.{c}), 0)" for c in cols)
+    body = f"""
+, {name}_U AS (SELECT Paciente, {m} AS m, {", ".join(f"avg({c}) AS mean_{c}" for c in cols)} FROM H GROUP BY Paciente),
+{name}_PAIRS AS (
+  SELECT t.Paciente, t.ICULOS, d.ICULOS AS d_iculos, {s} AS s, {sq} AS sq,
+         {", ".join(f"t.{c} AS t_{c}, d.{c} AS d_{c}" for c in cols)}
+  FROM H t JOIN H d ON t.Paciente = d.Paciente AND t.ICULOS <> d.ICULOS),
+{name}_DIST AS (SELECT P.*, sqrt(m / s * sq) AS dist FROM {name}_PAIRS P JOIN {name}_U USING (Paciente) WHERE s > 0)
+"""
+    parts = []
+    for c in cols:
+        ranked = (f"SELECT *, row_number() OVER (PARTITION BY Paciente, ICULOS ORDER BY dist, d_iculos) AS rn "
+                  f"FROM {name}_DIST WHERE t_{c} IS NULL AND d_{c} IS NOT NULL")
+        if weights == "distance":
+            value = (f"CASE WHEN bool_or(dist = 0) THEN avg(d_{c}) FILTER (WHERE dist = 0) "
+                     f"ELSE sum(d_{c} / dist) / sum(1 / dist) END")
+        else:
+            value = f"avg(d_{c})"
+        parts.append(f", {name}_K_{c} AS (SELECT Paciente, ICULOS, {value} AS v FROM ({ranked}) "
+                     f"WHERE rn <= {k} GROUP BY ALL)")
+    body += "\n".join(parts)
+    select = ", ".join(f"coalesce(H.{c}, {name}_K_{c}.v, {name}_U.mean_{c}) AS {c}" for c in cols)
+    joins = " ".join(f"LEFT JOIN {name}_K_{c} USING (Paciente, ICULOS)" for c in cols)
+    return body + f"\n, {name} AS (SELECT Paciente, ICULOS, {select} FROM H JOIN {name}_U USING (Paciente) {joins})\n"
+
+
+KNN_FILL_UNIFORM_SQL = CLEAN_HOURS_CTE + _knn_ctes(VITALS, 3, "uniform", "KV") + "SELECT * FROM KV"
+KNN_FILL_DISTANCE_SQL = CLEAN_HOURS_CTE + _knn_ctes(LABS, 5, "distance", "KL") + "SELECT * FROM KL"
+ORACLES["knn_fill_uniform"] = KNN_FILL_UNIFORM_SQL
+ORACLES["knn_fill_distance"] = KNN_FILL_DISTANCE_SQL
+
+_MEAS = ", ".join(MEASUREMENTS)
+
+# The three imputation variants of the clean table, and the table itself, as CTEs.
+VARIANTS_CTE = _MEAN_STAGES + f"""
+, CUSTOM AS (
+  SELECT Paciente, ICULOS, {", ".join(_day_mean(c) for c in LABS)}, {", ".join(_neighbor(c) for c in VITALS)}
+  FROM H WINDOW w_asc AS ({_ORDER}))
+""" + _knn_ctes(VITALS, 3, "uniform", "KV") + _knn_ctes(LABS, 5, "distance", "KL") + f"""
+, KNN AS (SELECT Paciente, ICULOS, {_MEAS} FROM KV JOIN KL USING (Paciente, ICULOS)),
+VARIANTS AS (
+  SELECT 'mean' AS method, Paciente, ICULOS, {_MEAS} FROM MEAN_IMPUTED
+  UNION ALL SELECT 'custom-mean', Paciente, ICULOS, {_MEAS} FROM CUSTOM
+  UNION ALL SELECT 'knn', Paciente, ICULOS, {_MEAS} FROM KNN)
+"""
+
+IMPUTE_KNN_SQL = VARIANTS_CTE + f"SELECT Paciente, ICULOS, {_MEAS} FROM KNN"
+
+STACK_VARIANTS_HR_SQL = VARIANTS_CTE + "SELECT method, Paciente, ICULOS, HR AS value FROM VARIANTS"
+
+BOXPLOT_STATS_HR_SQL = VARIANTS_CTE + """
+, V AS (SELECT method, HR AS v FROM VARIANTS WHERE HR IS NOT NULL),
+Q AS (SELECT method, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM V GROUP BY method)
+SELECT method, n::BIGINT AS n, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
+FROM V JOIN Q USING (method) GROUP BY method, n, q1, median, q3
+"""
+
+KDE_COMPARISON_HR_SQL = VARIANTS_CTE + """
+, V AS (SELECT 'original' AS method, HR AS v FROM H WHERE HR IS NOT NULL
+        UNION ALL SELECT method, HR FROM VARIANTS WHERE HR IS NOT NULL),
+KP0 AS (SELECT method, count(*) AS n, stddev_samp(v) * pow(count(*)::DOUBLE, -0.2) AS h, min(v) AS lo, max(v) AS hi
+       FROM V GROUP BY method),
+KP AS (SELECT method, n, h, lo - 3 * h AS x0, (hi + 3 * h) - (lo - 3 * h) AS span FROM KP0 WHERE n >= 2 AND h > 0),
+G AS (SELECT method, n, h, i AS point_index, x0 + i * span / 199 AS x FROM KP, range(200) t(i))
+SELECT G.method, point_index::INT AS point_index, x,
+       sum(exp(-((x - v) / h) * ((x - v) / h) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM G JOIN V USING (method) GROUP BY G.method, point_index, x, n, h
+"""
+
+
+def _corr_pairs(source: str, group: str = "") -> str:
+    sel = f"{group}, " if group else ""
+    pairs = [(a, b) for i, a in enumerate(MEASUREMENTS) for b in MEASUREMENTS[i:]]
+    unions = "\nUNION ALL ".join(
+        f"SELECT {sel}'{a}' AS col_a, '{b}' AS col_b, regr_count({b}, {a}) AS n, regr_sxx({b}, {a}) AS sxx, "
+        f"regr_syy({b}, {a}) AS syy, regr_sxy({b}, {a}) AS sxy FROM {source}" + (f" GROUP BY {group}" if group else "")
+        for a, b in pairs)
+    return f"""
+, HALF0 AS ({unions}),
+HALF AS (SELECT {sel}col_a, col_b, n::BIGINT AS n,
+                CASE WHEN n < 2 OR sxx = 0 OR syy = 0 THEN NULL WHEN col_a = col_b THEN 1.0
+                     ELSE greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS corr FROM HALF0),
+CORR AS (SELECT * FROM HALF UNION ALL
+         SELECT {sel}col_b AS col_a, col_a AS col_b, n, corr FROM HALF WHERE col_a <> col_b)
+"""
+
+
+CORRELATION_MATRIX_SQL = CLEAN_HOURS_CTE + _corr_pairs("H") + "SELECT * FROM CORR"
+
+CORRELATION_DIFFERENCE_SQL = VARIANTS_CTE + _corr_pairs("VARIANTS", "method") + """
+SELECT o.method, o.col_a, o.col_b, o.corr - b.corr AS diff
+FROM CORR o JOIN CORR b ON b.method = 'mean' AND o.col_a = b.col_a AND o.col_b = b.col_b
+WHERE o.method <> 'mean'
+"""
+
+_SUMMARY_UNION = "\nUNION ALL ".join(
+    f"SELECT method, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"min({c}) AS min, max({c}) AS max, count(*) FILTER (WHERE orig_{c} IS NULL AND {c} IS NOT NULL) AS filled "
+    f"FROM ALLV GROUP BY method" for c in MEASUREMENTS)
+
+IMPUTATION_VARIANT_SUMMARY_SQL = VARIANTS_CTE + f"""
+, ALLV AS (
+  SELECT 'original' AS method, H.Paciente, H.ICULOS, {", ".join(f"H.{c}" for c in MEASUREMENTS)},
+         {", ".join(f"H.{c} AS orig_{c}" for c in MEASUREMENTS)} FROM H
+  UNION ALL
+  SELECT V.method, V.Paciente, V.ICULOS, {", ".join(f"V.{c}" for c in MEASUREMENTS)},
+         {", ".join(f"H.{c}" for c in MEASUREMENTS)} FROM VARIANTS V JOIN H USING (Paciente, ICULOS)),
+S AS ({_SUMMARY_UNION})
+SELECT method, column_name, n::BIGINT AS n, mean, stddev, min, max, filled::BIGINT AS filled FROM S
+"""
+
+ORACLES.update({
+    "impute_knn": IMPUTE_KNN_SQL,
+    "stack_variants": STACK_VARIANTS_HR_SQL,
+    "boxplot_stats": BOXPLOT_STATS_HR_SQL,
+    "kde_comparison": KDE_COMPARISON_HR_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "correlation_difference": CORRELATION_DIFFERENCE_SQL,
+    "imputation_variant_summary": IMPUTATION_VARIANT_SUMMARY_SQL,
+})

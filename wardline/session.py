@@ -43,3 +43,17 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module) -> None:
+    """Pickle a module's functions by value, so executors need no installed copy.
+
+    Used by the modules whose kernels run in Python workers (grouped-map and
+    stateful functions).
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
