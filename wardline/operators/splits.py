@@ -79,7 +79,7 @@ def rows_for_split(hours: DataFrame, manifest: DataFrame, side: str, roles: Role
     the manifest only when its measured size is under the join threshold.
     """
     chosen = manifest.where(F.col("split") == side).select(roles.entity, "split")
-    return hours.join(chosen, roles.entity, "inner")
+    return hours.join(chosen, roles.entity, "inner").select(*hours.columns, "split")
 
 
 def class_weights(rows: DataFrame, roles: Roles = CLINICAL) -> DataFrame:

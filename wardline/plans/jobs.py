@@ -14,7 +14,9 @@ from wardline.functions.scores import add_qsofa, add_scores, add_sirs
 from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest, knn, profiling, splits
 from wardline.plans import configs
 from wardline.schema import FEATURES, LABS, MEASUREMENTS, VITALS
-from wardline.session import scratch_path
+from wardline.operators import merge
+from wardline.session import scratch_path, stored_dir
+from wardline.sources import snapshots
 from wardline.sources.tables import read_table
 
 KEY = ["Paciente", "ICULOS"]
@@ -360,3 +362,94 @@ def latest_patient_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_l.sirs_score").alias("sirs_score"), F.col("_l.qsofa_score_partial").alias("qsofa_score_partial"),
         "max_sirs", "max_qsofa", F.coalesce("latest_scores", empty).alias("latest_scores"))
 
+
+
+# ---- stored datasets, snapshots and manifests ----------------------------------------
+
+IMPUTERS = {
+    "mean": fills.impute_mean,
+    "custom-mean": fills.impute_custom_mean,
+    "knn": knn.impute_knn,
+}
+
+
+def impute(h: DataFrame, strategy: str) -> DataFrame:
+    """The clean table imputed by a named strategy (case-insensitive; unknown names raise)."""
+    name = configs.check_strategy(strategy)
+    if name == "miceforest":
+        from wardline.operators import mice
+        return mice.impute_mice_forest(h)
+    return IMPUTERS[name](h)
+
+
+def snapshot_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean table under a name, replacing earlier content atomically; read it back."""
+    return snapshots.overwrite_dataset(hours(spark, tables_dir), scratch_path(spark, "datasets"), "clean_hours")
+
+
+def snapshot_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the busiest site's clean rows, then all other rows, to a new dataset; read it back."""
+    h = hours(spark, tables_dir)
+    busiest = h.groupBy("hospital_id").count().orderBy(F.desc("count"), "hospital_id").first()["hospital_id"]
+    folder = scratch_path(spark, "datasets")
+    snapshots.append_dataset(h.where(F.col("hospital_id") == busiest), folder, "clean_hours")
+    return snapshots.append_dataset(h.where(F.col("hospital_id") != busiest), folder, "clean_hours")
+
+
+def imputed_snapshot(spark: SparkSession, tables_dir: str, strategy: str = "mean",
+                     folder: str | None = None) -> tuple[DataFrame, bool]:
+    """The stored imputation of this input and strategy, computed and stored if missing."""
+    name = configs.check_strategy(strategy)
+    raw = raw_hours(spark, tables_dir)
+    key = {"input": snapshots.input_version(raw), "strategy": name}
+    folder = folder or stored_dir(spark, "imputations")
+    return snapshots.snapshot_or_compute(
+        spark, folder, key, lambda: impute(ingest.clean_hours(raw), name).select(*KEY, *MEASUREMENTS))
+
+
+def impute_or_reuse_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 'mean' imputation, reused from a complete stored snapshot when one exists."""
+    return imputed_snapshot(spark, tables_dir, "mean")[0]
+
+
+def stored_patient_split(spark: SparkSession, tables_dir: str, seed: int = 42,
+                         folder: str | None = None) -> tuple[DataFrame, bool]:
+    """Each patient's stored train/test side for this input, drawn once and then reused."""
+    raw = raw_hours(spark, tables_dir)
+    key = {"input": snapshots.input_version(raw)}
+    folder = folder or stored_dir(spark, "patient-splits")
+    return snapshots.snapshot_or_compute(
+        spark, folder, key,
+        lambda: splits.stratified_group_split(patient_strata(spark, tables_dir), seed=seed).select("Paciente", "split"))
+
+
+def split_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The patient split manifest (Paciente, split), reused unchanged on later runs."""
+    return stored_patient_split(spark, tables_dir)[0]
+
+
+def stratified_row_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Rows split 70/30 by label with exact quotas; the membership is stored and reused."""
+    raw = raw_hours(spark, tables_dir)
+    key = {"input": snapshots.input_version(raw)}
+    df, _ = snapshots.snapshot_or_compute(
+        spark, stored_dir(spark, "row-splits"), key,
+        lambda: splits.stratified_row_split(ingest.clean_hours(raw), seed=seed))
+    return df
+
+
+def rows_for_split(spark: SparkSession, tables_dir: str, side: str = "train") -> DataFrame:
+    """The clean rows of the patients on one side of the stored split manifest."""
+    return splits.rows_for_split(hours(spark, tables_dir), split_manifest(spark, tables_dir), side)
+
+
+def merge_corrections(spark: SparkSession, tables_dir: str, cut_quantile: float = 0.8) -> DataFrame:
+    """Store the clean table of rows received before a cut, then merge the later rows into it."""
+    raw = raw_hours(spark, tables_dir)
+    micros = F.unix_micros(F.to_timestamp("received_at"))
+    cut = raw.agg(F.percentile_approx(micros, cut_quantile, 10000).alias("t")).first()["t"]
+    before = raw.where(micros < F.lit(cut))
+    after = raw.where(micros >= F.lit(cut))
+    root = scratch_path(spark, "clean-table")
+    merge.write_clean_table(ingest.clean_hours(before), root)
+    return merge.merge_into_clean_table(after, root, quarantine_folder=f"{root}-rejected")

@@ -567,3 +567,11 @@ ORACLES.update({
     "correlation_difference": CORRELATION_DIFFERENCE_SQL,
     "imputation_variant_summary": IMPUTATION_VARIANT_SUMMARY_SQL,
 })
+
+# Stored and read-back datasets equal what was written.
+ORACLES.update({
+    "snapshot_overwrite": CLEAN_HOURS_SQL,
+    "snapshot_append": CLEAN_HOURS_SQL,
+    "merge_corrections": CLEAN_HOURS_SQL,
+    "impute_or_reuse_snapshot": IMPUTE_MEAN_SQL,
+})

@@ -11,18 +11,21 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Stored snapshots, manifests and lineage cuts live there, so every executor
-    can read what another wrote. Only a local-mode session without the setting
-    gets a fresh private folder of its own.
+    Stored snapshots, manifests and lineage cuts live under it, so every
+    executor can read what another wrote and later runs find earlier results.
+    The configured folder is used as is (Spark's own checkpoints go to a
+    per-context subfolder of it). Only a local-mode session without the
+    setting gets a fresh private folder of its own.
     """
     sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
+        return conf.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: a cluster run needs a shared folder for "
@@ -31,9 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stored_dir(spark: SparkSession, purpose: str) -> str:
+    """A stable folder under the shared folder for results reused across runs."""
+    return f"{shared_dir(spark)}/wardline/{purpose}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run's intermediate output."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/wardline/runs/{purpose}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df):
