@@ -98,15 +98,15 @@ def knn_kernel(pdf: pd.DataFrame, blocks: tuple[KnnBlock, ...], order_col: str)
 
 
 def knn_impute(df: DataFrame, blocks: tuple[KnnBlock, ...], roles: Roles = CLINICAL) -> DataFrame:
-    """Apply the per-patient nearest-row fills of ``blocks`` to every column they name."""
-    cols = [roles.entity, roles.order] + [c for b in blocks for c in b.columns]
-    schema = T.StructType([df.schema[c] for c in cols])
+    """Apply the per-patient nearest-row fills of ``blocks``; all other columns pass through."""
+    schema = df.schema
+    cols = df.columns
     order_col = roles.order
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return knn_kernel(pdf, blocks, order_col)[cols]
 
-    return df.select(*cols).groupBy(roles.entity).applyInPandas(run, schema)
+    return df.groupBy(roles.entity).applyInPandas(run, schema)
 
 
 VITAL_BLOCK = KnnBlock(CLINICAL.vitals, 3, "uniform")

@@ -139,7 +139,12 @@ def _greedy_segments(runs: list[tuple[int, int]], n_folds: int) -> list[tuple[in
 
 
 def group_kfold(rows: DataFrame, n_folds: int = 3, roles: Roles = CLINICAL) -> DataFrame:
-    """Deal patients to folds of nearly equal row counts; add ``fold`` to every row.
+    """Add ``fold`` to every row: patients dealt to folds of nearly equal row counts."""
+    return rows.join(patient_folds(rows, n_folds, roles), roles.entity, "inner")
+
+
+def patient_folds(rows: DataFrame, n_folds: int = 3, roles: Roles = CLINICAL) -> DataFrame:
+    """One row per patient with its fold: folds of nearly equal row counts.
 
     Patients are taken by row count descending (equal counts by id
     descending), each to the fold with the fewest rows so far, ties to the
@@ -160,8 +165,7 @@ def group_kfold(rows: DataFrame, n_folds: int = 3, roles: Roles = CLINICAL) -> D
     idx = F.col("_rank") - 1
     placed = ranked.join(F.broadcast(seg), "_size").where((idx >= F.col("_start")) & (idx < F.col("_start") + F.col("_len")))
     fold = F.element_at(F.col("_pattern"), ((idx - F.col("_start")) % F.size("_pattern") + 1).cast("int"))
-    folds = placed.select(roles.entity, fold.cast("int").alias("fold"))
-    return rows.join(folds, roles.entity, "inner")
+    return placed.select(roles.entity, fold.cast("int").alias("fold"))
 
 
 def repeated_stratified_kfold(rows: DataFrame, n_folds: int = 3, repeats: int = 2, seed: int = 42,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.scores import add_qsofa, add_scores, add_sirs
 from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest, knn, profiling, splits
-from wardline.plans import configs
+from wardline.plans import configs, prepare
 from wardline.schema import FEATURES, LABS, MEASUREMENTS, VITALS
 from wardline.operators import merge
 from wardline.session import scratch_path, stored_dir
@@ -366,22 +366,6 @@ def latest_patient_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- stored datasets, snapshots and manifests ----------------------------------------
 
-IMPUTERS = {
-    "mean": fills.impute_mean,
-    "custom-mean": fills.impute_custom_mean,
-    "knn": knn.impute_knn,
-}
-
-
-def impute(h: DataFrame, strategy: str) -> DataFrame:
-    """The clean table imputed by a named strategy (case-insensitive; unknown names raise)."""
-    name = configs.check_strategy(strategy)
-    if name == "miceforest":
-        from wardline.operators import mice
-        return mice.impute_mice_forest(h)
-    return IMPUTERS[name](h)
-
-
 def snapshot_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean table under a name, replacing earlier content atomically; read it back."""
     return snapshots.overwrite_dataset(hours(spark, tables_dir), scratch_path(spark, "datasets"), "clean_hours")
@@ -404,7 +388,7 @@ def imputed_snapshot(spark: SparkSession, tables_dir: str, strategy: str = "mean
     key = {"input": snapshots.input_version(raw), "strategy": name}
     folder = folder or stored_dir(spark, "imputations")
     return snapshots.snapshot_or_compute(
-        spark, folder, key, lambda: impute(ingest.clean_hours(raw), name).select(*KEY, *MEASUREMENTS))
+        spark, folder, key, lambda: prepare.impute(ingest.clean_hours(raw), name).select(*KEY, *MEASUREMENTS))
 
 
 def impute_or_reuse_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,3 +437,86 @@ def merge_corrections(spark: SparkSession, tables_dir: str, cut_quantile: float
     root = scratch_path(spark, "clean-table")
     merge.write_clean_table(ingest.clean_hours(before), root)
     return merge.merge_into_clean_table(after, root, quarantine_folder=f"{root}-rejected")
+
+
+# ---- model-ready rows, training and scoring ----------------------------------------
+
+def prepare_dataset(spark: SparkSession, tables_dir: str, strategy: str = "mean") -> DataFrame:
+    """Model-ready rows of the 'mean' strategy, written once and read back; stratum counts stored beside."""
+    from wardline.plans import training
+
+    rows = training.prepared_rows(spark, tables_dir, strategy)
+    counts_folder = scratch_path(spark, "stratum-counts")
+    patients = rows.select("Paciente", "Grupo", "split").distinct()
+    snapshots.overwrite_dataset(cohorts.stratum_counts(patients), counts_folder, "stratum_counts")
+    return rows
+
+
+def _search_table(spark, tables_dir, preset):
+    from wardline.plans import training
+
+    found = training.search(spark, tables_dir, preset, "mean")
+    best = F.col("rank") == 1
+    return found.table.withColumn("is_best", best)
+
+
+def train_gbdt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grouped 3-fold search of the boosted-tree grid; the best is refitted and stored."""
+    t = _search_table(spark, tables_dir, "gbdt")
+    return t.select(F.col("params")["maxDepth"].cast("int").alias("max_depth"),
+                    F.col("params")["minInstancesPerNode"].cast("int").alias("min_instances_per_node"),
+                    F.col("params")["subsamplingRate"].cast("double").alias("subsampling_rate"),
+                    "mean_cv_f1", "rank", "is_best")
+
+
+def train_hist_gbdt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grouped 3-fold search of the histogram-style preset (missing values allowed)."""
+    t = _search_table(spark, tables_dir, "lgbm")
+    p = F.col("params")
+    return t.select(p["maxIter"].cast("int").alias("num_trees"), p["stepSize"].cast("double").alias("learning_rate"),
+                    p["maxDepth"].cast("int").alias("max_depth"),
+                    p["minInstancesPerNode"].cast("int").alias("min_instances_per_node"),
+                    p["numLeaves"].cast("int").alias("num_leaves"), "mean_cv_f1", "rank", "is_best")
+
+
+def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate of the boosted-tree grid with its fold F1s, mean and rank."""
+    from wardline.plans import training
+
+    return training.search(spark, tables_dir, "gbdt", "mean").table
+
+
+def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard sepsis predictions of the refitted best model for the held-out rows."""
+    from wardline.plans import training
+
+    found = training.search(spark, tables_dir, "gbdt", "mean")
+    return found.model.predict(found.test_rows())
+
+
+def decision_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw positive-class margin and probability of the best model for each held-out row."""
+    from wardline.plans import training
+
+    found = training.search(spark, tables_dir, "gbdt", "mean")
+    return found.model.score(found.test_rows()).select("Paciente", "ICULOS", "margin", "probability")
+
+
+def score_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the best model, load it back and batch-score the held-out rows."""
+    from wardline.operators.models import SepsisModel
+    from wardline.plans import training
+
+    found = training.search(spark, tables_dir, "gbdt", "mean")
+    path = scratch_path(spark, "saved-model")
+    found.model.save(path)
+    scored = SepsisModel.load(path).score(found.test_rows())
+    return scored.select("Paciente", "ICULOS", "probability",
+                         F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
+
+
+def impute_mice_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 'miceforest' strategy over the clean table (2 iterations, seed 1991)."""
+    from wardline.operators import mice
+
+    return mice.impute_mice_forest(hours(spark, tables_dir)).select(*KEY, *MEASUREMENTS)
