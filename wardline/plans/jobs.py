@@ -520,3 +520,68 @@ def impute_mice_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wardline.operators import mice
 
     return mice.impute_mice_forest(hours(spark, tables_dir)).select(*KEY, *MEASUREMENTS)
+
+
+def run_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every experiment configuration run (or rejected), evaluated and recorded."""
+    from wardline.plans import experiment
+
+    return experiment.run_experiment(spark, tables_dir)
+
+
+def imputation_strategy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The boosted-tree preset trained on each imputation strategy and compared on held-out patients."""
+    from wardline.plans import experiment
+
+    return experiment.imputation_strategy_sweep(spark, tables_dir)
+
+
+# ---- streaming upkeep ---------------------------------------------------------------------
+
+def _streamed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wardline.streaming import feed
+
+    root = scratch_path(spark, "streamed-hours")
+    return feed.maintain_clean_hours(spark, tables_dir, root, f"{root}-checkpoint")
+
+
+def stream_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean hourly table maintained from the feed read as a stream."""
+    return _streamed_hours(spark, tables_dir).select(*[c for c in ingest.HOUR_COLUMNS])
+
+
+def stream_clinical_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SIRS and partial qSOFA of every streamed clean hour (corrected hours show the winner)."""
+    return add_scores(_streamed_hours(spark, tables_dir)).select(
+        *KEY, "sirs_temp", "sirs_hr", "sirs_rr", "sirs_wbc", "sirs_score", "qsofa_rr", "qsofa_pas",
+        "qsofa_score_partial")
+
+
+def stream_patient_strata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's flags and stratum code from the streamed table's unimputed scores."""
+    flags = cohorts.patient_flags(add_scores(_streamed_hours(spark, tables_dir)))
+    return flags.withColumn("Grupo", cohorts.stratum_code())
+
+
+def stream_lab_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labs carried forward at most 12 rows over the streamed clean table."""
+    return fills.forward_fill(_streamed_hours(spark, tables_dir)).select(*KEY, *LABS)
+
+
+def stream_scored_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest valid scores joined to the labels of their hours, both sides streamed."""
+    from wardline.streaming import feed
+
+    h = _streamed_hours(spark, tables_dir)
+    folder = scratch_path(spark, "streamed-scores")
+    scores = feed.maintain_latest_scores(spark, tables_dir, folder, f"{folder}-checkpoint")
+    return evaluation.scored_hours(scores, h)
+
+
+def stream_site_hourly_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, patients and septic patients per site and charted hour of the streamed table."""
+    h = _streamed_hours(spark, tables_dir)
+    hour = F.window("charted_at", "1 hour").start.cast("timestamp_ntz")
+    return h.groupBy("hospital_id", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("Paciente").alias("patients"),
+        F.countDistinct(F.when(F.col("SepsisLabel") == 1, F.col("Paciente"))).alias("septic_patients"))

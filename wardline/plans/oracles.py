@@ -575,3 +575,57 @@ ORACLES.update({
     "merge_corrections": CLEAN_HOURS_SQL,
     "impute_or_reuse_snapshot": IMPUTE_MEAN_SQL,
 })
+
+STREAM_CLINICAL_SCORES_SQL = CLEAN_HOURS_CTE + """
+, s AS (
+  SELECT Paciente, ICULOS,
+    CASE WHEN Temp > 38 OR Temp < 36 THEN 1 ELSE 0 END AS sirs_temp,
+    CASE WHEN HR > 90 THEN 1 ELSE 0 END AS sirs_hr,
+    CASE WHEN Resp > 20 THEN 1 ELSE 0 END AS sirs_rr,
+    CASE WHEN WBC > 12000 OR WBC < 4000 THEN 1 ELSE 0 END AS sirs_wbc,
+    CASE WHEN Resp >= 22 THEN 1 ELSE 0 END AS qsofa_rr,
+    CASE WHEN SBP <= 100 THEN 1 ELSE 0 END AS qsofa_pas
+  FROM H)
+SELECT Paciente, ICULOS, sirs_temp, sirs_hr, sirs_rr, sirs_wbc, sirs_temp + sirs_hr + sirs_rr + sirs_wbc AS sirs_score,
+       qsofa_rr, qsofa_pas, qsofa_rr + qsofa_pas AS qsofa_score_partial
+FROM s
+"""
+
+STREAM_PATIENT_STRATA_SQL = "WITH SC AS (" + STREAM_CLINICAL_SCORES_SQL + """),
+F AS (
+  SELECT SC.Paciente,
+    max(CASE WHEN H2.SepsisLabel >= 1 THEN 1 ELSE 0 END)::INT AS label_flag,
+    max(CASE WHEN qsofa_score_partial >= 2 THEN 1 ELSE 0 END)::INT AS qsofa_flag,
+    max(CASE WHEN sirs_score >= 2 THEN 1 ELSE 0 END)::INT AS sirs_flag
+  FROM SC JOIN (""" + CLEAN_HOURS_SQL + """) H2 USING (Paciente, ICULOS) GROUP BY SC.Paciente)
+SELECT Paciente, label_flag, qsofa_flag, sirs_flag,
+       label_flag::VARCHAR || qsofa_flag::VARCHAR || sirs_flag::VARCHAR AS Grupo FROM F
+"""
+
+STREAM_SITE_HOURLY_CENSUS_SQL = CLEAN_HOURS_CTE + """
+SELECT hospital_id, date_trunc('hour', charted_at) AS hour_start, count(*) AS rows,
+       count(DISTINCT Paciente) AS patients,
+       count(DISTINCT Paciente) FILTER (WHERE SepsisLabel = 1) AS septic_patients
+FROM H GROUP BY ALL
+"""
+
+FEATURE_MATRIX_SQL = CLEAN_HOURS_CTE + f"""
+SELECT Paciente, ICULOS,
+  [{", ".join(f"{c}::DOUBLE" for c in MEASUREMENTS)}, Age, ICULOS::DOUBLE, Gender::DOUBLE,
+   ((CASE WHEN Resp >= 22 THEN 1 ELSE 0 END) + (CASE WHEN SBP <= 100 THEN 1 ELSE 0 END))::DOUBLE,
+   ((CASE WHEN Temp > 38 OR Temp < 36 THEN 1 ELSE 0 END) + (CASE WHEN HR > 90 THEN 1 ELSE 0 END)
+    + (CASE WHEN Resp > 20 THEN 1 ELSE 0 END) + (CASE WHEN WBC > 12000 OR WBC < 4000 THEN 1 ELSE 0 END))::DOUBLE
+  ] AS features,
+  SepsisLabel AS label
+FROM H
+"""
+
+ORACLES.update({
+    "feature_matrix": FEATURE_MATRIX_SQL,
+    "stream_ingest_observations": CLEAN_HOURS_SQL,
+    "stream_clinical_scores": STREAM_CLINICAL_SCORES_SQL,
+    "stream_patient_strata": STREAM_PATIENT_STRATA_SQL,
+    "stream_lab_carry_forward": FORWARD_FILL_SQL,
+    "stream_scored_hours": SCORED_HOURS_SQL,
+    "stream_site_hourly_census": STREAM_SITE_HOURLY_CENSUS_SQL,
+})
