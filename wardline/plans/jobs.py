@@ -585,3 +585,15 @@ def stream_site_hourly_census(spark: SparkSession, tables_dir: str) -> DataFrame
     return h.groupBy("hospital_id", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("Paciente").alias("patients"),
         F.countDistinct(F.when(F.col("SepsisLabel") == 1, F.col("Paciente"))).alias("septic_patients"))
+
+
+def hospital_wbc_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: declared WBC unit, observed WBC values, their approximate median and the
+    share that raises the SIRS WBC flag; a share near 1 marks a site reporting in 10^3/uL."""
+    h = add_sirs(hours(spark, tables_dir)).where(F.col("WBC").isNotNull())
+    per = h.groupBy("hospital_id").agg(
+        F.count(F.lit(1)).alias("observed"), F.percentile_approx("WBC", 0.5, 10000).alias("median_wbc"),
+        F.avg(F.col("sirs_wbc").cast("double")).alias("flagged_share"))
+    sites = read_table(spark, tables_dir, "hospitals").select("hospital_id", "hospital_code", "wbc_unit")
+    return per.join(sites, "hospital_id", "left").select(
+        "hospital_id", "hospital_code", "wbc_unit", "observed", "median_wbc", "flagged_share")
