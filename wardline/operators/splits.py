@@ -90,10 +90,10 @@ def class_weights(rows: DataFrame, roles: Roles = CLINICAL) -> DataFrame:
     """
     label = F.col(roles.label)
     counts = rows.agg(F.count_if(label == 1).alias("_pos"), F.count_if(label == 0).alias("_neg"))
-    ratio = F.when(F.col("_pos") == 0,
-                   F.raise_error(F.lit("class_weights: no positive row, weights are undefined"))) \
-             .otherwise(F.col("_neg") / F.col("_pos"))
-    weight = F.when(label == 1, ratio).otherwise(F.lit(1.0)).cast("double")
+    # The count check comes first so every row, not only positive ones, raises.
+    weight = (F.when(F.col("_pos") == 0,
+                     F.raise_error(F.lit("class_weights: no positive row, weights are undefined")))
+               .when(label == 1, F.col("_neg") / F.col("_pos")).otherwise(F.lit(1.0)).cast("double"))
     return rows.crossJoin(F.broadcast(counts)).withColumn("weight", weight).drop("_pos", "_neg")
 
 

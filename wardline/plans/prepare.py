@@ -61,10 +61,9 @@ def prepare_dataset(hours: DataFrame, strategy: str = "mean", seed: int = 42, n_
     rows = rows.join(folds, roles.entity, "left")
     label = F.col(roles.label)
     counts = train.agg(F.count_if(label == 1).alias("_pos"), F.count_if(label == 0).alias("_neg"))
-    ratio = F.when(F.col("_pos") == 0, F.raise_error(F.lit("prepare_dataset: no positive training row"))) \
-             .otherwise(F.col("_neg") / F.col("_pos"))
-    weight = F.when(F.col("split") != "train", F.lit(None).cast("double")) \
-              .when(label == 1, ratio).otherwise(F.lit(1.0)).cast("double")
+    weight = (F.when(F.col("_pos") == 0, F.raise_error(F.lit("prepare_dataset: no positive training row")))
+               .when(F.col("split") != "train", F.lit(None).cast("double"))
+               .when(label == 1, F.col("_neg") / F.col("_pos")).otherwise(F.lit(1.0)).cast("double"))
     rows = rows.crossJoin(F.broadcast(counts)).withColumn("weight", weight)
     out = rows.select(*[F.col(c) for c in PREPARED_COLUMNS[:-2]], F.col("fold").cast("int"), "weight")
     return Prepared(out, cohorts.stratum_counts(split, roles))
