@@ -45,12 +45,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` to the shared checkpoint folder and continue from it.
+    """Write ``df`` as Parquet under the shared folder and continue from the stored copy.
 
-    A reliable checkpoint survives executor loss, unlike a local one.
+    The stored copy survives executor loss (unlike a local checkpoint), is
+    computed once (a reliable RDD checkpoint computes twice unless cached),
+    and starts a fresh plan with file statistics.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ship_by_value(module) -> None:
