@@ -15,7 +15,7 @@ from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest,
 from wardline.plans import configs, prepare
 from wardline.schema import FEATURES, LABS, MEASUREMENTS, VITALS
 from wardline.operators import merge
-from wardline.session import scratch_path, stored_dir
+from wardline.session import cut_lineage, scratch_path, stored_dir
 from wardline.sources import snapshots
 from wardline.sources.tables import read_table
 
@@ -158,17 +158,21 @@ def kde_comparison(spark: SparkSession, tables_dir: str, column: str = "HR") ->
     """Kernel density of one measurement as observed and after each imputation method."""
     h = hours(spark, tables_dir)
     variants = {"original": h.select(*KEY, *MEASUREMENTS), **imputation_variants(h)}
-    return diagnostics.kde_comparison(diagnostics.stack_variants(variants, column))
+    return diagnostics.kde_comparison(cut_lineage(diagnostics.stack_variants(variants, column)))
 
 
 def boxplot_stats(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of one measurement per method."""
-    return diagnostics.boxplot_stats(stack_variants(spark, tables_dir, column))
+    """Exact quartiles, whiskers and outlier counts of one measurement per method.
+
+    The stacked column is stored once: the quantile search and the whisker
+    pass both read it, and each would otherwise recompute every imputation.
+    """
+    return diagnostics.boxplot_stats(cut_lineage(stack_variants(spark, tables_dir, column)))
 
 
 def approx_boxplot_stats(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
     """Sketch-based quartiles with exact whiskers and outlier counts per method."""
-    return diagnostics.approx_boxplot_stats(stack_variants(spark, tables_dir, column))
+    return diagnostics.approx_boxplot_stats(cut_lineage(stack_variants(spark, tables_dir, column)))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str, method: str = "original") -> DataFrame:
