@@ -17,61 +17,68 @@ from pyspark.sql import functions as F
 from wardline.operators import ingest
 from wardline.schema import CLINICAL, ICU_HOURS_SCHEMA, Roles
 from wardline.sources import storage
-from wardline.sources.snapshots import _write_data, append_dataset, read_dataset
+from wardline.sources.snapshots import _write_data, append_dataset, read_dataset, state_schema
 
 BUCKET = "_bucket"
 
 
-def _bucket(roles: Roles, buckets: int):
-    return F.pmod(F.xxhash64(F.col(roles.entity)), F.lit(buckets)).cast("int")
-
-
 def _bucket_paths(spark: SparkSession, root: str, data: str) -> dict[int, str]:
     names = storage.list_names(spark, f"{root}/{data}", dirs=True)
     return {int(n.split("=", 1)[1]): f"{data}/{n}" for n in names if n.startswith(f"{BUCKET}=")}
 
 
-def write_clean_table(clean: DataFrame, root: str, buckets: int = 64, roles: Roles = CLINICAL) -> DataFrame:
-    """Store a clean hourly table bucketed by patient and commit it."""
-    spark = clean.sparkSession
-    data = _write_data(clean.withColumn(BUCKET, _bucket(roles, buckets)), root, [BUCKET])
+def write_bucketed(df: DataFrame, root: str, key_col: str, buckets: int = 64) -> DataFrame:
+    """Store a table bucketed by a hash of ``key_col`` and commit it."""
+    spark = df.sparkSession
+    data = _write_data(df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")),
+                       root, [BUCKET])
     paths = _bucket_paths(spark, root, data)
-    storage.commit(spark, root, {"data": [paths[k] for k in sorted(paths)], "buckets": buckets,
+    storage.commit(spark, root, {"data": [paths[k] for k in sorted(paths)], "buckets": buckets, "key": key_col,
                                  "bucket_of": {p: k for k, p in paths.items()},
-                                 "schema": clean.schema.json(), "mode": "bucketed"})
+                                 "schema": df.schema.json(), "mode": "bucketed"})
     return read_dataset(spark, root)
 
 
-def merge_into_clean_table(incoming_raw: DataFrame, root: str, quarantine_folder: str | None = None,
-                           roles: Roles = CLINICAL) -> DataFrame:
-    """Merge raw incoming rows into the stored clean table at ``root``; return the new state."""
-    spark = incoming_raw.sparkSession
+def upsert_bucketed(incoming: DataFrame, root: str, winners) -> DataFrame:
+    """Rewrite only the buckets ``incoming`` touches: stored rows plus incoming rows, reduced by
+    ``winners`` (a function of the combined frame returning one row per key); commit the result."""
+    spark = incoming.sparkSession
     state = storage.latest_commit(spark, root)
     if state is None or state.get("mode") != "bucketed":
-        raise FileNotFoundError(f"no bucketed clean table committed at {root}")
-    buckets = int(state["buckets"])
-    checked = ingest.with_validity(incoming_raw, roles)
-    if quarantine_folder:
-        bad = checked.where(F.col("reason").isNotNull()).dropDuplicates([roles.record_id])
-        append_dataset(bad, quarantine_folder, "quarantine")
-    valid = checked.where(F.col("reason").isNull()).drop("reason").select(*[f.name for f in ICU_HOURS_SCHEMA.fields])
-    valid = valid.withColumn(BUCKET, _bucket(roles, buckets))
+        raise FileNotFoundError(f"no bucketed table committed at {root}")
+    buckets, key_col = int(state["buckets"]), state.get("key", "Paciente")
+    schema = state_schema(state)
+    bucket = F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
+    incoming = incoming.select(*[f.name for f in schema.fields]).withColumn(BUCKET, bucket)
     # At most ``buckets`` values.
-    touched = sorted(r[0] for r in valid.select(BUCKET).distinct().collect())
+    touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
     if not touched:
         return read_dataset(spark, root)
     bucket_of = {p: int(k) for p, k in state["bucket_of"].items()}
-    keep = [p for p in state["data"] if bucket_of[p] not in set(touched)]
-    replace = [p for p in state["data"] if bucket_of[p] in set(touched)]
-    schema = ICU_HOURS_SCHEMA
-    stored = (spark.read.schema(schema).parquet(*[f"{root}/{p}" for p in replace]).withColumn(
-        BUCKET, _bucket(roles, buckets)) if replace else spark.createDataFrame([], schema).withColumn(
-        BUCKET, F.lit(0)))
-    combined = stored.unionByName(valid)
-    winners = ingest.latest_per_key(combined, roles)
-    data = _write_data(winners, root, [BUCKET])
+    keep = [p for p in state["data"] if bucket_of[p] not in touched]
+    replace = [p for p in state["data"] if bucket_of[p] in touched]
+    stored = (spark.read.schema(schema).parquet(*[f"{root}/{p}" for p in replace]).withColumn(BUCKET, bucket)
+              if replace else spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0)))
+    data = _write_data(winners(stored.unionByName(incoming)), root, [BUCKET])
     paths = _bucket_paths(spark, root, data)
     new_bucket_of = {p: k for p, k in bucket_of.items() if p in keep} | {p: k for k, p in paths.items()}
     storage.commit(spark, root, {"data": keep + [paths[k] for k in sorted(paths)], "buckets": buckets,
-                                 "bucket_of": new_bucket_of, "schema": state["schema"], "mode": "bucketed"})
+                                 "key": key_col, "bucket_of": new_bucket_of, "schema": state["schema"],
+                                 "mode": "bucketed"})
     return read_dataset(spark, root)
+
+
+def write_clean_table(clean: DataFrame, root: str, buckets: int = 64, roles: Roles = CLINICAL) -> DataFrame:
+    """Store a clean hourly table bucketed by patient and commit it."""
+    return write_bucketed(clean, root, roles.entity, buckets)
+
+
+def merge_into_clean_table(incoming_raw: DataFrame, root: str, quarantine_folder: str | None = None,
+                           roles: Roles = CLINICAL) -> DataFrame:
+    """Merge raw incoming rows into the stored clean table at ``root``; return the new state."""
+    checked = ingest.with_validity(incoming_raw, roles)
+    if quarantine_folder:
+        bad = checked.where(F.col("reason").isNotNull()).dropDuplicates([roles.record_id])
+        append_dataset(bad, quarantine_folder, "quarantine")
+    valid = checked.where(F.col("reason").isNull()).drop("reason").select(*[f.name for f in ICU_HOURS_SCHEMA.fields])
+    return upsert_bucketed(valid, root, lambda combined: ingest.latest_per_key(combined, roles))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardline.operators import merge
 from wardline.schema import ALERT_SCORES_SCHEMA, ICU_HOURS_SCHEMA
 from wardline.sources import storage
-from wardline.sources.snapshots import overwrite_dataset, read_dataset
+from wardline.sources.snapshots import read_dataset
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -61,11 +61,16 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def maintain_latest_scores(spark: SparkSession, tables_dir: str, folder: str, checkpoint: str) -> DataFrame:
-    """Stream alert scores into a table of each model's latest valid score per hour."""
+    """Stream alert scores into a patient-bucketed table of each model's latest valid score per hour.
+
+    Each micro-batch rewrites only the buckets of the patients it scores.
+    """
+    root = f"{folder}/latest_scores"
+    if storage.latest_commit(spark, root) is None:
+        merge.write_bucketed(spark.createDataFrame([], ALERT_SCORES_SCHEMA), root, "Paciente")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = read_dataset(spark, f"{folder}/latest_scores", ALERT_SCORES_SCHEMA)
-        overwrite_dataset(latest_scores(current.unionByName(batch)), folder, "latest_scores")
+        merge.upsert_bucketed(batch, root, latest_scores)
 
     _run(feed_stream(spark, tables_dir, "alert_scores", ALERT_SCORES_SCHEMA), upsert, checkpoint)
-    return read_dataset(spark, f"{folder}/latest_scores", ALERT_SCORES_SCHEMA)
+    return read_dataset(spark, root, ALERT_SCORES_SCHEMA)
