@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import tokens
+from wardline.llm import mixing, sharding, tokens
+from wardline.session import cut_lineage
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,30 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard and slot, and its shard once there is one shard more.
+
+    The id and the number of shards decide (the ``key`` law), so that a new
+    shard takes its documents from all others and nothing else moves.
+    """
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    placed = sharding.assign(docs, ["doc_id"], dict.fromkeys(range(shards), 1.0), added={shards: 1.0})
+    return sharding.number_slots(placed, ["doc_id", "size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of 150 % of the corpus takes from every document.
+
+    Sources weigh 5, 2, 1 in turn, and none is repeated more than twice.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    texts = cut_lineage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+                                    mixing.row_key(docs, ["doc_id", "source", "text"]).alias("key")))
+    plan = mixing.plan_mix(texts, [5, 2, 1], share=1.5, most=2.0)
+    return texts.join(plan, "key").select("doc_id", "size", "source_size", "target",
+                                          (F.col("size") * F.col("copies")).alias("taken"))
