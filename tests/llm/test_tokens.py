@@ -35,5 +35,5 @@ def test_encode_table(spark):
     assert {r.doc_id: r.token_ids for r in got if r.doc_id is not None} == dict(enumerate(ids))
     assert [r.back for r in got if r.doc_id is None] == ["twice", "twice"]
     assert tokens.encode(docs.limit(0), tokens.default_tokenizer()).count() == 0
-    with pytest.raises(ValueError):
-        tokens.encode(docs, tokens.default_tokenizer(), ids="tokens")
+    replaced = tokens.encode(docs, tokens.default_tokenizer(), ids="Tokens")
+    assert replaced.columns == ["doc_id", "text", "Tokens"]

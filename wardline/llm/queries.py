@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import mixing, sharding, tokens
+from wardline.llm import lines, mixing, sharding, tokens
 from wardline.session import cut_lineage
 
 
@@ -48,3 +48,10 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.plan_mix(texts, [5, 2, 1], share=1.5, most=2.0)
     return texts.join(plan, "key").select("doc_id", "size", "source_size", "target",
                                           (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that 10 or more documents hold: counts and digest."""
+    kept = lines.drop_shared_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"), min_docs=10)
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("kept_sha256"))

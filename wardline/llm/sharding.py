@@ -57,6 +57,8 @@ def number_slots(placed: DataFrame, order: list[str]) -> DataFrame:
     separate tasks. Fully equal rows take their slots in any order.
     """
     columns = [F.col(f"`{c}`") for c in order]
-    stored = cut_lineage(placed.withColumn("__place", F.xxhash64(*columns)))
-    ranked = ordered_scan(stored, ["shard"], hash_bucket(F.col("__place")), [F.col("__place"), *columns])
-    return ranked.withColumn("slot", F.col("_rank") - 1).drop("_rank", "__place")
+    row = F.struct(*[F.col(f"`{c}`") for c in placed.columns if c != "slot"])
+    stored = cut_lineage(placed.select("shard", F.xxhash64(*columns).alias("place"), row.alias("row")))
+    ranked = ordered_scan(stored, ["shard"], hash_bucket(F.col("place")),
+                          [F.col("place"), *[F.col(f"row.`{c}`") for c in order]])
+    return ranked.select("row.*", (F.col("_rank") - 1).alias("slot"))

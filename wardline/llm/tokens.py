@@ -128,13 +128,12 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
 
     Returns the columns ``keep`` (all by default) plus ``ids`` (array of int).
     Strings of special tokens in a text become those tokens. Null and empty
-    texts give an empty array and an empty decoded text. The vocabulary file is
-    read where this is called and travels with the job.
+    texts give an empty array and an empty decoded text. Input columns named like
+    a new column are replaced. The vocabulary file is read where this is called
+    and travels with the job.
     """
-    keep = docs.columns if keep is None else keep
-    for name in (ids, decoded):
-        if name and name.lower() in (c.lower() for c in keep):
-            raise ValueError(f"the kept columns already include {name}")
+    made = {name.lower() for name in (ids, decoded) if name}
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in made]
     vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path))
     carried = docs.select(F.col(f"`{text}`").alias("__text"), *[F.col(f"`{c}`") for c in keep])
     fields = [carried.schema[i + 1] for i in range(len(keep))] + [T.StructField(ids, T.ArrayType(T.IntegerType()))]
