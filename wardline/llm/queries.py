@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import lines, mixing, sharding, tokens
+from wardline.llm import lines, mixing, quality_rules, sharding, tokens
 from wardline.session import cut_lineage
 
 
@@ -55,3 +55,14 @@ def drop_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = lines.drop_shared_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"), min_docs=10)
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("kept_sha256"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether base limits and learned rules keep it."""
+    counted = cut_lineage(quality_rules.with_counts(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+                          .drop("text"))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    rules = quality_rules.learn(counted.join(labels, "doc_id"))
+    failed = quality_rules.base_failed()
+    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          failed.alias("base_failed"), (~failed & quality_rules.keeps(rules)).alias("kept"))
