@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import lines, mixing, quality_rules, sharding, tokens
+from wardline.llm import languages, lines, mixing, quality_rules, ranking, sharding, tokens
 from wardline.session import cut_lineage
 
 
@@ -66,3 +66,25 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = quality_rules.base_failed()
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           failed.alias("base_failed"), (~failed & quality_rules.keeps(rules)).alias("kept"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, by a checksum of the id, from which nothing is learned."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def detect_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model that learned from the documents not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", _held_out().alias("held_out"))
+    model = languages.train(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
+    return languages.detect(docs.select("doc_id", "held_out", "text"), model, spans=False)
+
+
+def rank_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of those not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
+    measured = cut_lineage(ranking.with_features(docs))
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    ranker = ranking.fit(measured.where(~F.col("held_out")).join(labels, "doc_id"))
+    return measured.select("doc_id", "held_out", ranker.score(F.col("features"), at_threshold=0.7).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
