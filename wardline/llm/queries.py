@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import languages, lines, mixing, quality_rules, ranking, sharding, tokens
+from wardline.llm import languages, lines, mixing, quality_rules, ranking, sharding, tokens, topk
 from wardline.session import cut_lineage
 
 
@@ -88,3 +88,10 @@ def rank_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranker = ranking.fit(measured.where(~F.col("held_out")).join(labels, "doc_id"))
     return measured.select("doc_id", "held_out", ranker.score(F.col("features"), at_threshold=0.7).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every 50th vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    index = topk.build_index(topk.quantised(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0))
+    return topk.search(index, 5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
