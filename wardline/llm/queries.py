@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import languages, lines, mixing, quality_rules, ranking, sharding, tokens, topk
+from wardline.llm import (languages, lines, mixing, near_duplicates, quality_rules, ranking, sharding, tokens,
+                          topk)
 from wardline.session import cut_lineage
 
 
@@ -95,3 +96,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = _table(spark, tables_dir, "embeddings")
     index = topk.build_index(topk.quantised(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0))
     return topk.search(index, 5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: 85 % overlap of 3-word shingles."""
+    groups = near_duplicates.group(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
