@@ -206,3 +206,10 @@ def _prune(cells: DataFrame, edges: dict[str, list[float]], rule: tuple[Conditio
     found = [x or 0 for x in cells.agg(*sums).first()]
     worth = [(b - g) / (b + g) if b + g else -1.0 for b, g in zip(found[::2], found[1::2])]
     return rule[:worth.index(max(worth)) + 1]
+
+
+def select_kept(docs: DataFrame, rules: Rules, text: str = "text") -> DataFrame:
+    """Keep the documents that pass the base limits and the rules, all columns unchanged."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    counted = with_counts(docs.select(row.alias("__row"), F.col(f"`{text}`").alias("text")))
+    return counted.where(~base_failed() & keeps(rules)).select("__row.*")

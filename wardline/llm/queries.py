@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import (languages, lines, mixing, near_duplicates, quality_rules, ranking, sharding, tokens,
-                          topk)
+                          suffixes, topk)
 from wardline.session import cut_lineage
 
 
@@ -102,3 +102,10 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 85 % overlap of 3-word shingles."""
     groups = near_duplicates.group(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur twice or more: counts and digest."""
+    kept = suffixes.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("text", 256).alias("kept_sha256"))
