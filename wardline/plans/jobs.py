@@ -467,9 +467,9 @@ def _search_table(spark, tables_dir, preset):
 def train_gbdt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped 3-fold search of the boosted-tree grid; the best is refitted and stored."""
     t = _search_table(spark, tables_dir, "gbdt")
-    return t.select(F.col("params")["maxDepth"].cast("int").alias("max_depth"),
-                    F.col("params")["minInstancesPerNode"].cast("int").alias("min_instances_per_node"),
-                    F.col("params")["subsamplingRate"].cast("double").alias("subsampling_rate"),
+    return t.select(F.col("params")["max_depth"].cast("int").alias("max_depth"),
+                    F.col("params")["min_rows"].cast("int").alias("min_instances_per_node"),
+                    F.col("params")["row_share"].cast("double").alias("subsampling_rate"),
                     "mean_cv_f1", "rank", "is_best")
 
 
@@ -477,10 +477,10 @@ def train_hist_gbdt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grouped 3-fold search of the histogram-style preset (missing values allowed)."""
     t = _search_table(spark, tables_dir, "lgbm")
     p = F.col("params")
-    return t.select(p["maxIter"].cast("int").alias("num_trees"), p["stepSize"].cast("double").alias("learning_rate"),
-                    p["maxDepth"].cast("int").alias("max_depth"),
-                    p["minInstancesPerNode"].cast("int").alias("min_instances_per_node"),
-                    p["numLeaves"].cast("int").alias("num_leaves"), "mean_cv_f1", "rank", "is_best")
+    return t.select(p["num_trees"].cast("int").alias("num_trees"), p["learning_rate"].cast("double").alias("learning_rate"),
+                    p["max_depth"].cast("int").alias("max_depth"),
+                    p["min_rows"].cast("int").alias("min_instances_per_node"),
+                    p["max_leaves"].cast("int").alias("num_leaves"), "mean_cv_f1", "rank", "is_best")
 
 
 def grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
