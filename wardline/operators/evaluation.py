@@ -166,19 +166,23 @@ def metrics_report(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
                .join(best_f1_threshold(scored, group_cols), group_cols, "left"))
 
 
-def approx_roc_auc(scored: DataFrame, group_cols=("model_name",), bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from per-bin label counts of the score in [0, 1].
+def approx_roc_auc(scored: DataFrame, group_cols=("model_name",), bins: int = 500) -> DataFrame:
+    """ROC AUC from label counts between quantiles of each group's own scores.
 
-    Scores are binned to ``bins`` equal-width bins; within a bin positives and
-    negatives are treated as tied (half credit), so the error is bounded by
-    the share of positive-negative pairs sharing a bin. One partial aggregate
-    and a window over at most ``bins`` rows per group.
+    A score that equals a quantile has a bin of its own, so frequent scores are
+    exact; within other bins positives and negatives count as tied. Such a bin
+    holds about 1 / ``bins`` of a group's rows, which bounds the error by
+    about 1 / ``bins`` however the scores are spread.
     """
     group_cols = list(group_cols)
     y = F.col("label")
-    b = unit_bucket(F.col("score"), bins)
-    hist = scored.groupBy(*group_cols, b.alias("_bin")).agg(F.count_if(y == 1).alias("tp"),
-                                                           F.count_if(y == 0).alias("fp"))
+    steps = [i / bins for i in range(bins + 1)]
+    edges = scored.groupBy(*group_cols).agg(F.percentile_approx("score", steps, 20 * bins).alias("_edges"))
+    points = scored.groupBy(*group_cols, "score").agg(F.count_if(y == 1).alias("tp"), F.count_if(y == 0).alias("fp"))
+    below = F.size(F.filter("_edges", lambda e: e < F.col("score")))
+    own = F.array_contains("_edges", F.col("score")).cast("int")
+    hist = points.join(edges, group_cols).groupBy(*group_cols, (2 * below + own).alias("_bin")) \
+        .agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
     w = Window.partitionBy(*group_cols).orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     staged = hist.withColumn("_above", F.coalesce(F.sum("tp").over(w), F.lit(0)))
     term = (F.col("fp").cast("decimal(38,0)") * (2 * F.col("_above") + F.col("tp")).cast("decimal(38,0)"))

@@ -79,6 +79,8 @@ def merge_into_clean_table(incoming_raw: DataFrame, root: str, quarantine_folder
     checked = ingest.with_validity(incoming_raw, roles)
     if quarantine_folder:
         bad = checked.where(F.col("reason").isNotNull()).dropDuplicates([roles.record_id])
-        append_dataset(bad, quarantine_folder, "quarantine")
+        # A replayed batch finds its rejected rows stored already.
+        held = read_dataset(incoming_raw.sparkSession, f"{quarantine_folder}/quarantine", bad.schema).select(roles.record_id)
+        append_dataset(bad.join(held, roles.record_id, "left_anti").select(bad.columns), quarantine_folder, "quarantine")
     valid = checked.where(F.col("reason").isNull()).drop("reason").select(*[f.name for f in ICU_HOURS_SCHEMA.fields])
     return upsert_bucketed(valid, root, lambda combined: ingest.latest_per_key(combined, roles))

@@ -32,8 +32,10 @@ def split_quotas(counts: DataFrame, stratum: str, test_size: float = 0.3,
     n = F.sum("n_g").over(total)
     staged = counts.withColumn("_n", n).withColumn(
         "_n_train", F.col("_n") - F.ceil(F.lit(test_size) * F.col("_n")).cast("long"))
-    staged = staged.withColumn("_base", F.floor(F.col("_n_train") * F.col("n_g") / F.col("_n")).cast("long")) \
-                   .withColumn("_rem", (F.col("_n_train") * F.col("n_g")) % F.col("_n"))
+    # Products of two row counts pass 64 bits from some billions of rows on.
+    seats = F.col("_n_train").cast("decimal(19,0)") * F.col("n_g").cast("decimal(19,0)")
+    staged = staged.withColumn("_seats", seats).withColumn("_base", F.expr("_seats div _n")) \
+                   .withColumn("_rem", F.col("_seats") % F.col("_n"))
     order = [F.col("_rem").desc(), F.col(stratum).desc() if tie_desc else F.col(stratum)]
     staged = staged.withColumn("_left", F.col("_n_train") - F.sum("_base").over(total)) \
                    .withColumn("_seat", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))

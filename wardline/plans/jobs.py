@@ -7,6 +7,9 @@ only jobs whose purpose is to store something write before returning.
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from wardline.operators import merge
 from wardline.session import cut_lineage, scratch_path, stored_dir
 from wardline.sources import snapshots
 from wardline.sources.tables import read_table
+from wardline.streaming import feed
 
 KEY = ["Paciente", "ICULOS"]
 
@@ -431,11 +435,17 @@ def rows_for_split(spark: SparkSession, tables_dir: str, side: str = "train") ->
     return splits.rows_for_split(hours(spark, tables_dir), split_manifest(spark, tables_dir), side)
 
 
-def merge_corrections(spark: SparkSession, tables_dir: str, cut_quantile: float = 0.8) -> DataFrame:
-    """Store the clean table of rows received before a cut, then merge the later rows into it."""
+def merge_corrections(spark: SparkSession, tables_dir: str, received_from: datetime | None = None) -> DataFrame:
+    """Store the clean table of rows received before a moment, then merge the later rows into it.
+
+    Without ``received_from``, about the last fifth of the rows is merged.
+    """
     raw = raw_hours(spark, tables_dir)
     micros = F.unix_micros(F.to_timestamp("received_at"))
-    cut = raw.agg(F.percentile_approx(micros, cut_quantile, 10000).alias("t")).first()["t"]
+    if received_from is None:
+        cut = raw.agg(F.percentile_approx(micros, 0.8, 10000).alias("t")).first()["t"]
+    else:
+        cut = round(received_from.replace(tzinfo=received_from.tzinfo or timezone.utc).timestamp() * 1_000_000)
     before = raw.where(micros < F.lit(cut))
     after = raw.where(micros >= F.lit(cut))
     root = scratch_path(spark, "clean-table")
@@ -446,16 +456,24 @@ def merge_corrections(spark: SparkSession, tables_dir: str, cut_quantile: float
 # ---- model-ready rows, training and scoring ----------------------------------------
 
 def prepare_dataset(spark: SparkSession, tables_dir: str, strategy: str = "mean") -> DataFrame:
-    """Model-ready rows of the 'mean' strategy, written once and read back; stratum counts stored beside."""
+    """Model-ready rows, written once and read back; ``prepared_stratum_counts`` reads the counts beside them."""
     from wardline.plans import training
 
     rows = training.prepared_rows(spark, tables_dir, strategy)
-    counts_folder = scratch_path(spark, "stratum-counts")
-    patients = rows.select("Paciente", "Grupo", "split").distinct()
-    snapshots.overwrite_dataset(cohorts.stratum_counts(patients), counts_folder, "stratum_counts")
+    prepared_stratum_counts(spark, tables_dir, strategy)
     return rows
 
 
+def prepared_stratum_counts(spark: SparkSession, tables_dir: str, strategy: str = "mean") -> DataFrame:
+    """Patients of the prepared rows by subset and stratum, stored with them."""
+    from wardline.plans import training
+
+    key = {"input": training.input_key(spark, tables_dir), "strategy": configs.check_strategy(strategy)}
+    patients = lambda: training.prepared_rows(spark, tables_dir, strategy).select("Paciente", "Grupo", "split").distinct()
+    return snapshots.snapshot_or_compute(spark, stored_dir(spark, "stratum-counts"), key,
+                                         lambda: cohorts.stratum_counts(patients()))[0]
+
+
 def _search_table(spark, tables_dir, preset):
     from wardline.plans import training
 
@@ -543,10 +561,15 @@ def imputation_strategy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- streaming upkeep ---------------------------------------------------------------------
 
 def _streamed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wardline.streaming import feed
+    """The clean table of this feed; a later call goes on where the last one stopped."""
+    return feed.maintain_clean_hours(spark, tables_dir, *_stream_folders(spark, tables_dir, "hours"))
 
-    root = scratch_path(spark, "streamed-hours")
-    return feed.maintain_clean_hours(spark, tables_dir, root, f"{root}-checkpoint")
+
+def _stream_folders(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
+    """Table and progress folders of a feed, the same in every run."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    root = stored_dir(spark, f"streams/{name}/{purpose}")
+    return root, f"{root}-progress"
 
 
 def stream_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -574,11 +597,8 @@ def stream_lab_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_scored_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid scores joined to the labels of their hours, both sides streamed."""
-    from wardline.streaming import feed
-
     h = _streamed_hours(spark, tables_dir)
-    folder = scratch_path(spark, "streamed-scores")
-    scores = feed.maintain_latest_scores(spark, tables_dir, folder, f"{folder}-checkpoint")
+    scores = feed.maintain_latest_scores(spark, tables_dir, *_stream_folders(spark, tables_dir, "scores"))
     return evaluation.scored_hours(scores, h)
 
 

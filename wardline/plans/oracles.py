@@ -629,3 +629,52 @@ ORACLES.update({
     "stream_scored_hours": SCORED_HOURS_SQL,
     "stream_site_hourly_census": STREAM_SITE_HOURLY_CENSUS_SQL,
 })
+
+WBC_UNIT_NORMALISED_SCORES_SQL = CLEAN_HOURS_CTE + """
+, u AS (
+  SELECT H.* REPLACE (CASE WHEN wbc_unit = '10^3/uL' THEN WBC * 1000 ELSE WBC END AS WBC)
+  FROM H LEFT JOIN hospitals USING (hospital_id)),
+s AS (
+  SELECT Paciente, ICULOS, hospital_id, WBC,
+    CASE WHEN Temp > 38 OR Temp < 36 THEN 1 ELSE 0 END AS sirs_temp,
+    CASE WHEN HR > 90 THEN 1 ELSE 0 END AS sirs_hr,
+    CASE WHEN Resp > 20 THEN 1 ELSE 0 END AS sirs_rr,
+    CASE WHEN WBC > 12000 OR WBC < 4000 THEN 1 ELSE 0 END AS sirs_wbc
+  FROM u)
+SELECT *, sirs_temp + sirs_hr + sirs_rr + sirs_wbc AS sirs_score FROM s
+"""
+
+PATIENT_STRATA_BY_REGION_SQL = _FLAGS_STAGES + """
+, seen AS (SELECT DISTINCT region, Paciente FROM H LEFT JOIN hospitals USING (hospital_id))
+SELECT region, Grupo, count(*) AS patients, count(*) / sum(count(*)) OVER (PARTITION BY region) AS share
+FROM seen JOIN STRATA USING (Paciente) GROUP BY region, Grupo
+"""
+
+LOAD_RECONCILIATION_SQL = CLEAN_HOURS_CTE + """
+, messages AS (
+  SELECT source_file, record_id, count(*) AS copies, max(received_at) AS last_one,
+         bool_and(record_id IN (SELECT record_id FROM valid)) AS is_valid,
+         bool_and(record_id IN (SELECT record_id FROM H)) AS is_kept
+  FROM icu_hours GROUP BY ALL)
+SELECT source_file, sum(copies) AS delivered, sum(copies - 1) AS redelivered, count_if(NOT is_valid) AS rejected,
+       count_if(is_valid AND NOT is_kept) AS superseded, count_if(is_kept) AS kept, max(last_one) AS last_received
+FROM messages GROUP BY source_file
+"""
+
+ALERT_LEAD_TIME_REPORT_SQL = SCORED_HOURS_CTE + """
+, onset AS (SELECT Paciente, min(ICULOS) + 6 AS onset FROM H WHERE SepsisLabel = 1 GROUP BY Paciente),
+hits AS (SELECT model_name, Paciente, min(ICULOS) AS hit FROM S WHERE prediction = 1 AND label = 1 GROUP BY ALL),
+p AS (SELECT model_name, Paciente, max(prediction) AS alerted, count_if(prediction = 1 AND label = 0) AS wrong
+      FROM S GROUP BY ALL)
+SELECT model_name, count(*) AS patients, count(onset) AS septic_patients, count(hit) AS detected,
+       count_if(onset - hit > 0) AS detected_early, median(onset - hit) AS median_lead_hours,
+       count_if(onset IS NULL AND alerted = 1) AS false_alarm_patients, sum(wrong) AS false_alerts
+FROM p LEFT JOIN onset USING (Paciente) LEFT JOIN hits USING (model_name, Paciente) GROUP BY model_name
+"""
+
+REPORTS: dict[str, str] = {
+    "wbc_unit_normalised_scores": WBC_UNIT_NORMALISED_SCORES_SQL,
+    "patient_strata_by_region": PATIENT_STRATA_BY_REGION_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
+    "alert_lead_time_report": ALERT_LEAD_TIME_REPORT_SQL,
+}

@@ -15,13 +15,22 @@ CORRUPT = "_corrupt_record"
 
 @dataclass
 class CsvScan:
-    """Rows read from a CSV export and the lazily counted malformed records."""
+    """Rows read from a CSV export, and the lines of it that did not parse."""
 
     rows: DataFrame
     checked: DataFrame
 
+    def malformed(self) -> DataFrame:
+        """The raw text of every malformed line.
+
+        A line is only known to be malformed where its fields are parsed, so
+        this keeps all columns in the scan by a comparison that always holds.
+        """
+        parsed = F.xxhash64(*self.rows.columns) >= F.lit(-(1 << 63))
+        return self.checked.where(F.col(CORRUPT).isNotNull() & parsed).select(F.col(CORRUPT).alias("line"))
+
     def bad_records(self) -> int:
-        return self.checked.where(F.col(CORRUPT).isNotNull()).count()
+        return self.malformed().count()
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType = ICU_HOURS_SCHEMA) -> CsvScan:
@@ -29,7 +38,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType = ICU_HOURS_SC
 
     Header names must equal the schema's, case-sensitively. A field that does
     not parse sets its column to NULL and keeps the raw line in the corrupt
-    record column, so columns never shift; ``bad_records`` counts such lines.
+    record column, so columns never shift; ``malformed`` returns such lines.
     NaN stays NaN and the feed's missing code stays as given: normalising
     them is the cleaning step's job.
     """

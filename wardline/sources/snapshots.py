@@ -10,6 +10,7 @@ superseded data folders stay until an operator prunes them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,21 @@ from wardline.sources import storage
 
 
 def input_version(df: DataFrame) -> str:
-    """A content fingerprint of a frame: row count and the sum of per-row 64-bit hashes.
+    """A fingerprint of a frame's input, by which stored results are found again.
 
-    Order- and partition-independent, computed by one aggregate pass.
+    A frame read from files is known by their paths, sizes and modification
+    times, without reading them. Any other frame is known by its row count and
+    the sum of row hashes; each value is hashed with its NULL flag, so a value
+    that moves to another column changes the sum.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    files = sorted(df.inputFiles())
+    if files:
+        listing = "\n".join(f"{f} {size} {time}" for f, (size, time) in zip(files, storage.file_states(df.sparkSession, files)))
+        return f"files-{hashlib.sha256(listing.encode()).hexdigest()[:32]}"
+    values = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    h = F.xxhash64(*values).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("s")).first()
-    return f"{row['n']}-{int(row['s']) % (1 << 64):016x}"
+    return f"rows-{row['n']}-{int(row['s']) % (1 << 64):016x}"
 
 
 def _write_data(df: DataFrame, root: str, partition_by=None) -> str:

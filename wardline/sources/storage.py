@@ -27,6 +27,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def file_states(spark: SparkSession, paths: list[str]) -> list[tuple[int, int]]:
+    """Size and modification time of each file; one listing for each folder."""
+    found: dict[str, tuple[int, int]] = {}
+    for folder in sorted({p.rsplit("/", 1)[0] for p in paths}):
+        fs, p = _path_of_uri(spark, folder)
+        for s in fs.listStatus(p):
+            found[f"{folder}/{s.getPath().toUri().getRawPath().rsplit('/', 1)[1]}"] = (s.getLen(), s.getModificationTime())
+    return [found[p] for p in paths]
+
+
+def _path_of_uri(spark: SparkSession, uri: str):
+    """As ``_path``, for locations in which special characters are escaped."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     if not fs.exists(p):

@@ -1,7 +1,7 @@
 """Continuous upkeep of the clean hourly table and of the latest alert scores.
 
 The feed is read with Structured Streaming's file source (declared schema,
-one file per trigger). Each micro-batch is upserted with ``foreachBatch``:
+a few files per trigger). Each micro-batch is upserted with ``foreachBatch``:
 hourly rows go through the bucketed merge (validation, quarantine, winner per
 patient-hour), scores through a latest-emission upsert. Both upserts are
 idempotent, so when a restarted query replays a batch from its checkpoint
@@ -22,12 +22,16 @@ from wardline.operators import merge
 from wardline.schema import ALERT_SCORES_SCHEMA, ICU_HOURS_SCHEMA
 from wardline.sources import storage
 from wardline.sources.snapshots import read_dataset
+from wardline.sources.tables import table_path
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """A streaming read of one table's Parquet files in ``tables_dir``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(tables_dir))
+def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_trigger: int = 16) -> DataFrame:
+    """A streaming read of one table in ``tables_dir``, stored as a file or as a folder of files."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(tables_dir, table)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
 
 
 def _run(stream: DataFrame, upsert, checkpoint: str) -> None:
