@@ -14,7 +14,7 @@ from wardline.session import cut_lineage
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that pass the base limits and the rules learned from the labels."""
+    """Keep documents that no rule learned from the labels rejects; short ones may be good."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
     rules = quality_rules.learn(quality_rules.with_counts(docs.select("doc_id", "text").join(labels, "doc_id")))
     return quality_rules.select_kept(docs, rules)

@@ -1,8 +1,8 @@
 """Quality rules: a decision list learned from labelled documents.
 
 Sequential covering learns one rule at a time for the documents to reject. A
-rule grows by the threshold that best separates bad from good among the
-documents it still covers, is pruned on documents that it didn't grow on, and
+rule grows by the threshold that leaves the purest part of the documents it
+still covers, is pruned on documents that it didn't grow on, and
 is kept if it is precise enough there; what it covers is then set aside. The
 result is an ordered list of threshold conjunctions that reads as text and runs
 as one conditional Spark expression.
@@ -10,7 +10,6 @@ as one conditional Spark expression.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -173,27 +172,30 @@ def _cell_filter(rule: tuple[Condition, ...], edges: dict[str, list[float]]) ->
 
 
 def _grow(cells: DataFrame, edges: dict[str, list[float]], most: int) -> tuple[Condition, ...]:
-    """Add the condition with the highest information gain until only bad documents are covered."""
+    """Add the condition that leaves the purest cover until none makes it purer.
+
+    Purity is the share of bad documents with one document of each kind added,
+    so that of two pure covers the larger one wins.
+    """
     rule: tuple[Condition, ...] = ()
+    purity = lambda b, g: (b + 1) / (b + g + 2)
+    reached = 0.0
     while len(rule) < most:
         pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).alias("k")) for f in edges])).alias("x")
         counts = cells.where(_cell_filter(rule, edges)).select(pairs, "bad", "good") \
             .groupBy("x.f", "x.k").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect()
         first = [r for r in counts if r["f"] == next(iter(edges))]
         bad, good = sum(r["bad"] for r in first), sum(r["good"] for r in first)
-        if not bad or not good:
-            break
-        best = (0.0, None)
+        best = (max(reached, purity(bad, good)), None)
         for f, cut in edges.items():
             for k, threshold in enumerate(cut):
                 low = [sum(r[n] for r in counts if r["f"] == f and r["k"] <= k) for n in ("bad", "good")]
-                for above, (b, g) in ((False, low), (True, (bad - low[0], good - low[1]))):
-                    gain = b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good))) if b else 0.0
-                    if gain > best[0]:
-                        best = (gain, Condition(f, above, threshold))
+                for above, cover in ((False, low), (True, (bad - low[0], good - low[1]))):
+                    if purity(*cover) > best[0]:
+                        best = (purity(*cover), Condition(f, above, threshold))
         if best[1] is None:
             break
-        rule += (best[1],)
+        reached, rule = best[0], rule + (best[1],)
     return rule
 
 
@@ -209,7 +211,7 @@ def _prune(cells: DataFrame, edges: dict[str, list[float]], rule: tuple[Conditio
 
 
 def select_kept(docs: DataFrame, rules: Rules, text: str = "text") -> DataFrame:
-    """Keep the documents that pass the base limits and the rules, all columns unchanged."""
+    """Keep the documents that no rule rejects, all columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     counted = with_counts(docs.select(row.alias("__row"), F.col(f"`{text}`").alias("text")))
-    return counted.where(~base_failed() & keeps(rules)).select("__row.*")
+    return counted.where(keeps(rules)).select("__row.*")
