@@ -66,10 +66,13 @@ def test_white_space_never_changes_a_configuration(spark):
 
 
 def test_approximate_auc_of_tiny_scores(spark):
-    rows = [("m", 1e-6 * (i % 997 + 1) / 997, int(i % 997 > 900 or i % 50 == 0)) for i in range(6000)]
+    rows = [("m", 1e-6 * (i % 997 + 1) / 997, int(i % 997 > 900 or i % 50 == 0)) for i in range(2000)]
     df = spark.createDataFrame(rows, "model_name string, score double, label int")
     exact, close = (f(df).first()["auc"] for f in (evaluation.roc_auc, evaluation.approx_roc_auc))
     assert close == pytest.approx(exact, abs=0.005) and exact > 0.7
+    good, bad = ([r.score for r in df.where(f"label = {y}").collect()] for y in (1, 0))
+    wins = sum((g > b) + 0.5 * (g == b) for g in good for b in bad)
+    assert exact == pytest.approx(wins / len(good) / len(bad), abs=1e-12)
     two = spark.createDataFrame([("m", 1e-6, 0), ("m", 2e-6, 1)], df.schema)
     assert evaluation.approx_roc_auc(two).first()["auc"] == 1.0
 

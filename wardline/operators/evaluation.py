@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.ordering import ordered_scan, unit_bucket
+from wardline.operators.ordering import edge_bucket, ordered_scan, quantile_edges
 from wardline.schema import CLINICAL, Roles
+from wardline.session import cut_lineage
+
+SCORE_BUCKETS = 256
 
 
 def scored_hours(scores: DataFrame, hours: DataFrame, threshold: float = 0.5,
@@ -62,9 +65,10 @@ def score_points(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
     """
     group_cols = list(group_cols)
     y = F.col("label")
-    pts = scored.groupBy(*group_cols, "score").agg(F.count_if(y == 1).alias("tp"), F.count_if(y == 0).alias("fp"))
-    scan = ordered_scan(pts, group_cols, unit_bucket(F.col("score"), descending=True), [F.col("score").desc()],
-                        sums=["tp", "fp"], leads=["tp", "fp"])
+    pts = cut_lineage(scored.groupBy(*group_cols, "score").agg(F.count_if(y == 1).alias("tp"), F.count_if(y == 0).alias("fp")))
+    # Quantiles spread the scores over the tasks even if all of them lie near 0.
+    bucket = edge_bucket(F.col("score"), quantile_edges(pts, "score", SCORE_BUCKETS), descending=True)
+    scan = ordered_scan(pts, group_cols, bucket, [F.col("score").desc()], sums=["tp", "fp"], leads=["tp", "fp"])
     totals = pts.groupBy(*group_cols).agg(F.sum("tp").alias("pos"), F.sum("fp").alias("neg"),
                                          F.count(F.lit(1)).alias("n_points"))
     return scan.join(totals, group_cols).select(
@@ -88,8 +92,9 @@ def roc_curve(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
     pts = score_points(scored, group_cols)
     same_as_next = (F.col("next_tp") == F.col("tp")) & (F.col("next_fp") == F.col("fp"))
     keep = (F.col("desc_rank") == 1) | F.col("next_tp").isNull() | ~same_as_next
-    kept = pts.where(keep)
-    numbered = ordered_scan(kept, group_cols, unit_bucket(F.col("score"), descending=True), [F.col("score").desc()])
+    kept = cut_lineage(pts.where(keep))
+    bucket = edge_bucket(F.col("score"), quantile_edges(kept, "score", SCORE_BUCKETS), descending=True)
+    numbered = ordered_scan(kept, group_cols, bucket, [F.col("score").desc()])
     points = numbered.select(*group_cols, F.col("_rank").cast("int").alias("point"),
                              F.col("score").alias("threshold"), _rate("fps", "neg").alias("fpr"),
                              _rate("tps", "pos").alias("tpr"))
@@ -100,14 +105,14 @@ def roc_curve(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
     return origin.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
+def roc_auc(scored: DataFrame, group_cols=("model_name",), points: DataFrame | None = None) -> DataFrame:
     """Trapezoid area under the ROC curve; NULL when a group has one label only.
 
     Summed as the exact integer sum of fp_i (2 tps_before_i + tp_i) over
     distinct scores, divided once by 2 x negatives x positives.
     """
     group_cols = list(group_cols)
-    pts = score_points(scored, group_cols)
+    pts = score_points(scored, group_cols) if points is None else points
     term = (F.col("fp").cast("decimal(38,0)") *
             (2 * (F.col("tps") - F.col("tp")) + F.col("tp")).cast("decimal(38,0)"))
     agg = pts.groupBy(*group_cols).agg(F.sum(term).alias("_num"), F.first("pos").alias("pos"),
@@ -117,10 +122,10 @@ def roc_auc(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
     return agg.select(*group_cols, auc.alias("auc"))
 
 
-def pr_curve(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
+def pr_curve(scored: DataFrame, group_cols=("model_name",), points: DataFrame | None = None) -> DataFrame:
     """Precision and recall at each distinct threshold, ascending, plus the (1, 0) end."""
     group_cols = list(group_cols)
-    pts = score_points(scored, group_cols)
+    pts = score_points(scored, group_cols) if points is None else points
     recall = F.when(F.col("pos") == 0, F.lit(1.0)).otherwise(F.col("tps") / F.col("pos"))
     rows = pts.select(*group_cols, (F.col("n_points") - F.col("desc_rank")).cast("int").alias("point"),
                       F.col("score").alias("threshold"),
@@ -131,10 +136,10 @@ def pr_curve(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
     return rows.unionByName(end)
 
 
-def average_precision(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
+def average_precision(scored: DataFrame, group_cols=("model_name",), points: DataFrame | None = None) -> DataFrame:
     """Step-wise area under the PR curve: sum of recall increments times precision."""
     group_cols = list(group_cols)
-    pts = score_points(scored, group_cols)
+    pts = score_points(scored, group_cols) if points is None else points
     term = (F.col("tp") / F.col("pos")) * (F.col("tps") / (F.col("tps") + F.col("fps")))
     agg = pts.groupBy(*group_cols).agg(F.sum(F.when(F.col("pos") > 0, term)).alias("ap"),
                                        F.first("pos").alias("pos"))
@@ -142,10 +147,11 @@ def average_precision(scored: DataFrame, group_cols=("model_name",)) -> DataFram
                       .otherwise(F.col("ap")).alias("ap"))
 
 
-def best_f1_threshold(scored: DataFrame, group_cols=("model_name",), eps: float = 1e-12) -> DataFrame:
+def best_f1_threshold(scored: DataFrame, group_cols=("model_name",), eps: float = 1e-12,
+                      points: DataFrame | None = None) -> DataFrame:
     """Threshold maximising 2PR/(P+R+eps) along the PR curve; ties to the lowest threshold."""
     group_cols = list(group_cols)
-    pr = pr_curve(scored, group_cols)
+    pr = pr_curve(scored, group_cols, points)
     f1 = 2 * (F.col("precision") * F.col("recall")) / (F.col("precision") + F.col("recall") + F.lit(eps))
     ranked = pr.withColumn("f1", f1)
     # Among equal F1 the earliest point (lowest threshold; the end row comes last) wins.
@@ -161,9 +167,10 @@ def metrics_report(scored: DataFrame, group_cols=("model_name",)) -> DataFrame:
     counts = confusion_counts(scored, group_cols)
     out = counts.select(*group_cols, "rows", "positives", "tn", "fp", "fn", "tp",
                         accuracy_expr().alias("accuracy"), f1_expr().alias("f1"))
-    return (out.join(roc_auc(scored, group_cols), group_cols, "left")
-               .join(average_precision(scored, group_cols), group_cols, "left")
-               .join(best_f1_threshold(scored, group_cols), group_cols, "left"))
+    points = cut_lineage(score_points(scored, group_cols))
+    return (out.join(roc_auc(scored, group_cols, points), group_cols, "left")
+               .join(average_precision(scored, group_cols, points), group_cols, "left")
+               .join(best_f1_threshold(scored, group_cols, points=points), group_cols, "left"))
 
 
 def approx_roc_auc(scored: DataFrame, group_cols=("model_name",), bins: int = 500) -> DataFrame:
