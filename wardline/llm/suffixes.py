@@ -40,7 +40,7 @@ def suffix_array(symbols: list[int]) -> list[int]:
     group = [ids[s] for s in symbols] + [0]
     for i, g in enumerate(group[:-1]):
         members.setdefault(g, set()).add(i)
-    below = {k: k - 1 for k in members}  # the next smaller group
+    below, above = ({k: k + step for k in members} for step in (-1, 1))  # neighbours in the order of groups
     previous: list[int | None] = [None] * (n + 1)
 
     order, current = [], len(ids)
@@ -58,7 +58,6 @@ def suffix_array(symbols: list[int]) -> list[int]:
         split: dict[tuple[int, int], set[int]] = defaultdict(set)
         for j, times in follows.items():
             split[-times, group[j]].add(j)
-        above = {below[g]: g for g in below} if split else {}
         for (_, old), part in sorted(split.items()):
             if len(part) == len(members[old]):
                 continue
@@ -109,15 +108,24 @@ def repeated_parts(contexts: list[tuple[bytes, int]], length: int) -> list[list[
     """
     right = [x[at:] for x, at in contexts]
     left = [x[:at][::-1] for x, at in contexts]
+    # What a context shares with any other on one side, it shares with a neighbour in sorted order.
+    most = [0] * len(contexts)
+    for side in (right, left):
+        ranked = sorted(range(len(side)), key=side.__getitem__)
+        shared = [0, *(_common(side[a], side[b]) for a, b in zip(ranked, ranked[1:])), 0]
+        for k, before, after in zip(ranked, shared, shared[1:]):
+            most[k] += max(before, after)
+    able = [k for k, n in enumerate(most) if n >= length]
     cuts = {0}
     for side, sign in ((right, 1), (left, -1)):
-        ranked = sorted(side)
+        ranked = sorted(side[k] for k in able)
         cuts.update(sign * _common(a, b) for a, b in zip(ranked, ranked[1:]))
     cuts = sorted(cuts)
 
     names: dict[tuple[int, bytes], int] = {}
     symbols, owner, begins = [], [], []
-    for k, (x, at) in enumerate(contexts):
+    for k in able:
+        x, at = contexts[k]
         edges = sorted({0, len(x), *(c + at for c in cuts if 0 < c + at < len(x))})
         for a, b in zip(edges, edges[1:]):
             symbols.append(names.setdefault((a - at, x[a:b]), len(names)))
