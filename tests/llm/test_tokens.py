@@ -1,4 +1,4 @@
-"""Tokens of every text equal those of the reference tokenizer library."""
+"""Tokens of every text equal those of the tokenizers library."""
 
 import pytest
 from tokenizers import Tokenizer
