@@ -8,6 +8,7 @@ tag) are appended to a Parquet results table partitioned by experiment.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,23 @@ def evaluate_search(found: training.StoredSearch) -> dict:
             "tn": counts["tn"], "fp": fp, "fn": fn, "tp": tp}
 
 
+def evaluate_pairs(spark: SparkSession, tables_dir: str, pairs: set[tuple[str, str]]) -> dict:
+    """Search and evaluate each (algorithm, strategy); strategies run side by side.
+
+    The algorithms of one strategy follow each other, as they share its prepared rows.
+    """
+    def run(strategy: str) -> dict:
+        out = {}
+        for pair in sorted(p for p in pairs if p[1] == strategy):
+            found = training.search(spark, tables_dir, *pair)
+            out[pair] = (evaluate_search(found), found)
+        return out
+
+    strategies = sorted({s for _, s in pairs})
+    with ThreadPoolExecutor(max(1, len(strategies))) as pool:
+        return {pair: found for part in pool.map(run, strategies) for pair, found in part.items()}
+
+
 def record_runs(spark: SparkSession, records: DataFrame, revision: str, folder: str | None = None) -> None:
     """Append run records (with revision tag and time) to the results table, partitioned by experiment."""
     folder = folder or stored_dir(spark, "experiment-runs")
@@ -57,20 +75,17 @@ def run_experiment(spark: SparkSession, tables_dir: str, revision: str = "unvers
     configs = resolve_run_configs(read_table(spark, tables_dir, "run_configs"))
     # The configuration table is small by nature (one row per planned run).
     rows = configs.orderBy("config_id").collect()
-    results, cache = [], {}
+    done = evaluate_pairs(spark, tables_dir, {(r["algorithm"], r["strategy"]) for r in rows if r["status"] == "ok"})
+    results = []
     for r in rows:
         base = (r["config_id"], r["experiment"], r["algorithm"], r["strategy"], r["status"])
         if r["status"] != "ok":
             results.append(base + (None,) * 6)
             continue
-        pair = (r["algorithm"], r["strategy"])
-        if pair not in cache:
-            found = training.search(spark, tables_dir, r["algorithm"], r["strategy"])
-            cache[pair] = (evaluate_search(found), found.model_path)
-        m, _ = cache[pair]
+        m, _ = done[r["algorithm"], r["strategy"]]
         results.append(base + (m["cv_f1"], m["test_f1"], m["tn"], m["fp"], m["fn"], m["tp"]))
     out = spark.createDataFrame(results, RESULT_SCHEMA)
-    models = spark.createDataFrame([(a, s, p) for (a, s), (_, p) in cache.items()],
+    models = spark.createDataFrame([(a, s, found.model_path) for (a, s), (_, found) in done.items()],
                                    "algorithm string, strategy string, model_path string")
     record_runs(spark, out.join(models, ["algorithm", "strategy"], "left"), revision)
     return out
@@ -80,9 +95,9 @@ def imputation_strategy_sweep(spark: SparkSession, tables_dir: str, strategies=(
                               revision: str = "unversioned") -> DataFrame:
     """Train the boosted-tree preset on each imputation strategy; compare held-out results."""
     out = []
+    done = evaluate_pairs(spark, tables_dir, {("gbdt", s) for s in strategies})
     for s in strategies:
-        found = training.search(spark, tables_dir, "gbdt", s)
-        m = evaluate_search(found)
+        m, found = done["gbdt", s]
         test = found.test_rows().agg(F.countDistinct("Paciente").alias("p"), F.count(F.lit(1)).alias("n")).first()
         out.append((s, test["p"], test["n"], m["cv_f1"], m["test_f1"], m["test_auc"], found.model_path,
                     m["tn"], m["fp"], m["fn"], m["tp"]))
