@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.text import WORD_PATTERN
+from wardline.llm.text import WORD_PATTERN, let
 from wardline.session import cut_lineage
 
 #: Texts that one step of the tree settles together.
@@ -32,11 +32,6 @@ def _unit(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) * F.lit(2.0 ** -53)
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and use it in ``body``."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """Add ``target`` to rows of (``source``, ``source_size``).
 
@@ -98,7 +93,7 @@ def _settle(block: Column, seed: Column) -> Column:
             F.least(state["open"]["chance"] * state["open"]["size"], (1 - x["chance"]) * x["size"]).alias("fall"))
         return F.when(state["open"]["chance"].isin(0.0, 1.0),
                       F.struct(F.concat(state["done"], F.array(state["open"])).alias("done"), x.alias("open"))) \
-                .otherwise(_let(_let(moved, exchange), go_on))
+                .otherwise(let(let(moved, exchange), go_on))
 
     kind = "struct<size:double,key:bigint,chance:double>"
     start = F.struct(F.array().cast(f"array<{kind}>").alias("done"), F.element_at(block, 1).cast(kind).alias("open"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.text import WORD_PATTERN
+from wardline.llm.text import WORD_PATTERN, let
 from wardline.session import cut_lineage
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -38,11 +38,6 @@ def feature(name: str) -> Column:
     return F.col(count).cast("double") if unit is None else F.coalesce(F.try_divide(count, unit), F.lit(0.0))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and use it in ``body``."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def repeated_words(words: Column, window: int = 3) -> Column:
     """Number of words that stand in a word window found twice or more in the text."""
     def covered(hashes: Column) -> Column:
@@ -55,15 +50,15 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
         start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
         grow = lambda acc, i: F.struct((i + window).alias("end"), (acc["n"] + i + window - F.greatest(i, acc["end"])).alias("n"))
-        total = F.aggregate(_let(ranked, places), start, grow, lambda acc: acc["n"])
+        total = F.aggregate(let(ranked, places), start, grow, lambda acc: acc["n"])
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(total)
 
     def windows(w: Column) -> Column:
         hashes = F.transform(F.sequence(F.lit(0), F.size(w) - window),
                              lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(window)]))
-        return F.when(F.size(w) < window, 0).otherwise(_let(hashes, covered))
+        return F.when(F.size(w) < window, 0).otherwise(let(hashes, covered))
 
-    return _let(words, windows).cast("long")
+    return let(words, windows).cast("long")
 
 
 def text_counts(text: Column) -> dict[str, Column]:
@@ -75,8 +70,8 @@ def text_counts(text: Column) -> dict[str, Column]:
     measured = lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                   F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                                   repeated_words(w).alias("n_repeat_words"))
-    return {"__words": _let(words, measured), "n_symbols": count(SYMBOLS),
-            "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+    return {"__words": let(words, measured), "n_symbols": count(SYMBOLS),
+            "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_capitals": count("[A-Z]"), "n_exclamations": count("!")}
 
 

@@ -1,4 +1,4 @@
-"""Vectorised word hashing of Arrow text columns, shared by the corpus operators.
+"""Words of text columns: helpers shared by the corpus operators.
 
 A word is a run of characters other than the six ASCII white-space characters
 (U+0020 and U+0009 to U+000D). Texts are handled as their UTF-8 bytes, whole
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: The same set as a Java pattern, for JVM-side expressions.
@@ -18,6 +20,11 @@ _STEP = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 4 << 20
 
 
+def let(value: Column, body) -> Column:
+    """The column ``body(value)``, with ``value`` evaluated once however often it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     h = h.astype(np.uint64, copy=True)
