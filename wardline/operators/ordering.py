@@ -21,12 +21,6 @@ def hash_bucket(hash_col: Column, bits: int = DEFAULT_BITS) -> Column:
     return (F.shiftright(hash_col, 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
 
 
-def unit_bucket(value: Column, buckets: int = 1 << DEFAULT_BITS, descending: bool = False) -> Column:
-    """Bucket of a value in [0, 1]; with ``descending`` low buckets hold high values."""
-    b = F.least(F.greatest(F.floor(value * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    return (F.lit(buckets - 1) - b) if descending else b
-
-
 def edge_bucket(value: Column, edges: list, descending: bool = False) -> Column:
     """Bucket of a value against sorted cut points (a bounded literal list)."""
     if not edges:
