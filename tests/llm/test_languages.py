@@ -31,6 +31,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {r.lang_pred for r in languages.detect(docs, empty).collect()} == {"und"}
 
 
+def test_rare_language_is_learned_beside_a_common_one(spark):
+    rng = random.Random(3)
+    rows = [(sentence(rng, "en"), "en") for _ in range(3000)] + [(sentence(rng, "de"), "de") for _ in range(5)]
+    model = languages.train(spark.createDataFrame(rows, "text string, lang string"), most_rows=50)
+    assert model.languages == ["de", "en"]
+    texts = spark.createDataFrame([(sentence(rng, "de"),)], "text string")
+    assert languages.detect(texts, model).first().lang_pred == "de"
+
+
 def test_spans_of_mixed_text(spark):
     rng = random.Random(2)
     train = spark.createDataFrame([(sentence(rng, x), x) for x in list(WORDS) * 20], "text string, lang string")

@@ -74,11 +74,13 @@ class Model:
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", most_rows: int = 20_000, seed: int = 0) -> Model:
     """Learn trigram frequencies and scripts from whole texts with a non-null language.
 
-    About ``most_rows`` rows at most are used, drawn by a hash of the text.
+    Each language keeps all its rows up to about ``most_rows``; of a larger one,
+    so many are drawn by a hash of the text.
     """
     rows = docs.where(F.col(f"`{lang}`").isNotNull() & F.col(f"`{text}`").isNotNull()) \
         .select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"))
-    share = min(1.0, most_rows / max(rows.count(), 1))
+    large = rows.groupBy("lang").count().where(F.col("count") > most_rows).collect()
+    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(most_rows / r["count"])) for r in large], F.lit(1.0))
     unit = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) * F.lit(2.0 ** -53)
 
     def count(batches):
