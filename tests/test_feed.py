@@ -49,6 +49,15 @@ def test_input_version_sees_moved_values_and_new_files(spark):
     assert first != snapshots.input_version(spark.read.parquet(path))
 
 
+def test_input_version_tells_frames_of_one_table_apart(spark):
+    path = tempfile.mkdtemp(prefix="wardline-version-") + "/t"
+    spark.range(10).selectExpr("id AS x", "id AS y").write.parquet(path)
+    table = spark.read.parquet(path)
+    frames = [table, table.where("x < 5"), table.where("x >= 5"), table.select("x"), table.select("y")]
+    assert len({snapshots.input_version(f) for f in frames}) == len(frames)
+    assert snapshots.input_version(table).startswith("files-")
+
+
 def test_malformed_csv_lines_are_reported(spark):
     path = tempfile.mkdtemp(prefix="wardline-csv-") + "/f.csv"
     with open(path, "w") as f:

@@ -22,19 +22,23 @@ from wardline.sources import storage
 def input_version(df: DataFrame) -> str:
     """A fingerprint of a frame's input, by which stored results are found again.
 
-    A frame read from files is known by their paths, sizes and modification
-    times, without reading them. Any other frame is known by its row count and
-    the sum of row hashes; each value is hashed with its NULL flag, so a value
+    A whole table read from files is known by its schema and their paths, sizes
+    and modification times, without reading them. Any other frame, also one
+    filtered or selected from such a table, is known by its schema, its row count
+    and the sum of row hashes; each value is hashed with its NULL flag, so a value
     that moves to another column changes the sum.
     """
-    files = sorted(df.inputFiles())
+    schema = df.schema.json()
+    whole = df._jdf.queryExecution().analyzed().children().isEmpty()
+    files = sorted(df.inputFiles()) if whole else []
     if files:
-        listing = "\n".join(f"{f} {size} {time}" for f, (size, time) in zip(files, storage.file_states(df.sparkSession, files)))
+        listing = "\n".join([schema, *(f"{f} {size} {time}" for f, (size, time) in
+                                       zip(files, storage.file_states(df.sparkSession, files)))])
         return f"files-{hashlib.sha256(listing.encode()).hexdigest()[:32]}"
     values = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
     h = F.xxhash64(*values).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("s")).first()
-    return f"rows-{row['n']}-{int(row['s']) % (1 << 64):016x}"
+    return f"rows-{row['n']}-{int(row['s']) % (1 << 64):016x}-{hashlib.sha256(schema.encode()).hexdigest()[:16]}"
 
 
 def _write_data(df: DataFrame, root: str, partition_by=None) -> str:
