@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import (languages, lines, mixing, near_duplicates, quality_rules, ranking, sharding, tokens,
-                          suffixes, topk)
+from wardline.llm import (languages, lines, mixing, near_duplicates, neighbours, quality_rules, ranking, sharding,
+                          suffixes, tokens, topk)
 from wardline.session import cut_lineage
 
 
@@ -98,6 +98,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.search(index, 5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every 20th vector, found by their one-bit codes."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    index = neighbours.build_index(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+    return neighbours.search(index, 20).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 85 % overlap of 3-word shingles."""
     groups = near_duplicates.group(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
