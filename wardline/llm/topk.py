@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm import blocks
 from wardline.session import cut_lineage, ship_by_value
 
 BLOCK = 256
@@ -68,7 +69,7 @@ def query_groups(index: DataFrame) -> DataFrame:
         waiting: dict[int, list] = {}
 
         def group(dims, rows):
-            return pa.RecordBatch.from_pydict({"q_dims": pa.array([dims], pa.int32())} | {
+            return pa.RecordBatch.from_pydict({"dims": pa.array([dims], pa.int32())} | {
                 name: [np.concatenate([r[i] for r in rows]).tobytes()]
                 for i, name in enumerate(("q_ids", "q_segments", "q_rows", "q_vectors"))})
 
@@ -88,7 +89,7 @@ def query_groups(index: DataFrame) -> DataFrame:
 
     # A segment holds few queries; reading several in one task fills the groups.
     rows = index.select("segment", "dims", "ids", "asks", "vectors")
-    packed = rows.coalesce(max(1, index.count() // 16)).mapInArrow(run, "q_dims int, q_ids binary, q_segments binary, q_rows binary, q_vectors binary")
+    packed = rows.coalesce(max(1, index.count() // 16)).mapInArrow(run, "dims int, q_ids binary, q_segments binary, q_rows binary, q_vectors binary")
     return cut_lineage(packed.withColumn("q_group", F.monotonically_increasing_id()))
 
 
@@ -99,7 +100,7 @@ class Best:
         self.ids = np.frombuffer(queries["q_ids"], np.int64)
         self.segments = np.frombuffer(queries["q_segments"], np.int64)
         self.rows = np.frombuffer(queries["q_rows"], np.int64)
-        whole = np.frombuffer(queries["q_vectors"], np.int64).reshape(len(self.ids), queries["q_dims"])
+        whole = np.frombuffer(queries["q_vectors"], np.int64).reshape(len(self.ids), queries["dims"])
         self.reach = np.abs(whole.astype(float)).max(initial=0)
         self.exact, self.vectors = whole, whole.astype(float)
         self.k = k
@@ -158,24 +159,22 @@ def search(index: DataFrame, k: int) -> DataFrame:
     A repeated row is a vector of its own, and so another row's neighbour. Rows
     without an id come last among ties. Vectors of different lengths don't meet.
     """
-    def run(batches):
-        best: dict[int, Best] = {}
-        for batch in batches:
-            for pair in batch.to_pylist():
-                if pair["q_group"] not in best:
-                    best[pair["q_group"]] = Best(pair, k)
-                best[pair["q_group"]].visit(pair)
-        for group, b in best.items():
+    def run(segments: pa.Table, groups: pa.Table) -> pa.Table:
+        best = [(g["q_group"], Best(g, k)) for g in groups.to_pylist()]
+        for i in range(len(segments) if best else 0):
+            segment = segments.slice(i, 1).to_pylist()[0]
+            for _, b in best:
+                b.visit(segment)
+        parts = [[np.zeros(0, np.int64)] * 5]
+        for group, b in best:
             at, column = np.nonzero(b.scores > _NO_SCORE)
-            found = b.found[at, column]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(at), group)), pa.array(at), pa.array(b.ids[at]),
-                 pa.array(found, mask=found == _NO_ID), pa.array(b.scores[at, column])],
-                names=["q_group", "q_row", "query_id", "id", "score"])
-
-    # Every group of queries meets every segment: rows here are packed blocks, not vectors.
-    pairs = index.drop("asks").join(query_groups(index), F.col("dims") == F.col("q_dims"))
-    partial = pairs.mapInArrow(run, "q_group long, q_row long, query_id long, id long, score long")
+            parts.append([np.full(len(at), group), at, b.ids[at], b.found[at, column], b.scores[at, column]])
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        columns[3] = pa.array(columns[3], mask=columns[3] == _NO_ID)
+        return pa.table(columns, names=["q_group", "q_row", "query_id", "id", "score"])
+
+    partial = blocks.meet(index.drop("asks"), query_groups(index), "dims", run,
+                          "q_group long, q_row long, query_id long, id long, score long")
     order = Window.partitionBy("q_group", "q_row").orderBy(F.desc("score"), F.asc_nulls_last("id"))
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "id", "score")
