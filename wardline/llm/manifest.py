@@ -103,7 +103,8 @@ def _place(rows: DataFrame, order: list[str]) -> DataFrame:
     A range sort over all branches deals the rows evenly; the counts of each
     branch in each part of the sort give the places, without a window over a branch.
     """
-    ranged = rows.repartitionByRange("branch", *order).sortWithinPartitions("branch", *order)
+    # Sorting by ranges reads its input twice, so the digests are stored first.
+    ranged = cut_lineage(rows).repartitionByRange("branch", *order).sortWithinPartitions("branch", *order)
     stored = cut_lineage(ranged.withColumn("row_number", F.monotonically_increasing_id()))
     stored = stored.withColumn("part", F.shiftright("row_number", 33))
     branch = Window.partitionBy("branch")
