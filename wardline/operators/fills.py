@@ -103,20 +103,41 @@ def global_mean_fill(df: DataFrame, columns=None, roles: Roles = CLINICAL) -> Da
     row); that single row is broadcast, so the fill adds no shuffle.
     """
     columns = list(columns or roles.measurements)
-    means = column_means(df, columns)
+    return fill_from_means(df, column_means(df, columns), columns)
+
+
+def fill_from_means(df: DataFrame, means: DataFrame, columns) -> DataFrame:
+    """Fill each NULL with its column's mean from ``means``, the one row of ``column_means``."""
     joined = df.crossJoin(F.broadcast(means))
     return _replace(joined, {c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in columns}).select(*df.columns)
 
 
+def fill_within_stays(df: DataFrame, limit: int = 12, roles: Roles = CLINICAL) -> DataFrame:
+    """Interpolate vitals and bound-fill labs, each stay from its own rows alone."""
+    staged, fills = _interpolation(df, list(roles.vitals), roles)
+    fills.update(_bounded(list(roles.labs), limit, roles))
+    return _replace(staged, fills).select(*df.columns)
+
+
 def impute_mean(df: DataFrame, limit: int = 12, roles: Roles = CLINICAL) -> DataFrame:
     """The 'mean' strategy: interpolate vitals, bound-fill labs, then table-wide means.
 
     The means are taken over the filled intermediate, as the strategy defines.
     """
-    staged, fills = _interpolation(df, list(roles.vitals), roles)
-    fills.update(_bounded(list(roles.labs), limit, roles))
-    filled = _replace(staged, fills).select(*df.columns)
-    return global_mean_fill(filled, list(roles.measurements), roles)
+    return global_mean_fill(fill_within_stays(df, limit, roles), list(roles.measurements), roles)
+
+
+def fit_mean(df: DataFrame, limit: int = 12, roles: Roles = CLINICAL) -> DataFrame:
+    """What ``impute_mean`` learns from ``df``: one row of column means, to be stored and used again."""
+    return column_means(fill_within_stays(df, limit, roles), roles.measurements)
+
+
+def impute_from_fit(df: DataFrame, fit: DataFrame, limit: int = 12, roles: Roles = CLINICAL) -> DataFrame:
+    """The 'mean' strategy with means fitted elsewhere, such as on training patients.
+
+    A row depends on its own stay and the fit alone; a column without a mean keeps its NULLs.
+    """
+    return fill_from_means(fill_within_stays(df, limit, roles), fit, list(roles.measurements))
 
 
 def neighbor_mean_fill(df: DataFrame, columns=None, roles: Roles = CLINICAL) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.scores import add_qsofa, add_scores, add_sirs
-from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest, knn, profiling, splits
+from wardline.operators import asof, cohorts, diagnostics, evaluation, fills, ingest, knn, profiling, splits
 from wardline.plans import configs, prepare
 from wardline.schema import FEATURES, LABS, MEASUREMENTS, VITALS
 from wardline.operators import merge
@@ -75,6 +75,12 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.col("SepsisLabel").alias("label"))
 
 
+def point_in_time_features(spark: SparkSession, tables_dir: str, delay_minutes: int = 60) -> DataFrame:
+    """Model features of each patient-hour as the feed had delivered them when a prediction was due."""
+    known = add_scores(asof.point_in_time(raw_hours(spark, tables_dir), delay_minutes))
+    return known.select(*KEY, *MEASUREMENTS, "Age", "Gender", "qsofa_score_partial", "sirs_score", "SepsisLabel")
+
+
 def drop_missing(spark: SparkSession, tables_dir: str, column: str = "Lactate") -> DataFrame:
     """The observed values of one measurement column."""
     return hours(spark, tables_dir).where(F.col(column).isNotNull()).select(*KEY, F.col(column).alias("value"))
@@ -107,6 +113,20 @@ def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fills.impute_mean(hours(spark, tables_dir)).select(*KEY, *MEASUREMENTS)
 
 
+def impute_from_stored_fit(spark: SparkSession, tables_dir: str, known_before: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """The 'mean' strategy with means from what was received before a cut date.
+
+    The means are stored once for each input and date; later patients never
+    change them, and each stay is filled from its own rows and them alone.
+    """
+    raw = raw_hours(spark, tables_dir)
+    earlier = raw.where(F.col("received_at") < F.lit(known_before).cast("timestamp_ntz"))
+    key = {"input": snapshots.input_version(raw), "before": known_before.strftime("%Y%m%dT%H%M%S%f")}
+    fit, _ = snapshots.snapshot_or_compute(spark, stored_dir(spark, "mean-fits"), key,
+                                           lambda: fills.fit_mean(ingest.clean_hours(earlier)).coalesce(1))
+    return fills.impute_from_fit(ingest.clean_hours(raw), fit).select(*KEY, *MEASUREMENTS)
+
+
 def neighbor_mean_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vital gaps filled from the neighbouring rows of the same patient-day."""
     return fills.neighbor_mean_fill(hours(spark, tables_dir)).select(*KEY, *VITALS)

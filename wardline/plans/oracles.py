@@ -373,11 +373,15 @@ FROM PP GROUP BY hospital_id, column_name
 """
 
 LATE_ARRIVAL_REPORT_SQL = """
-SELECT hospital_id, CAST(charted_at AS DATE) AS charted_date, count(*) AS rows,
-       count(DISTINCT record_id) AS messages, count(*) - count(DISTINCT record_id) AS redelivered,
-       count(DISTINCT record_id) - count(DISTINCT (Paciente, ICULOS)) AS corrections,
-       count(DISTINCT record_id) FILTER (WHERE received_at > charted_at + INTERVAL 2 HOUR) AS late
-FROM icu_hours GROUP BY ALL
+WITH messages AS (
+  SELECT record_id, any_value(hospital_id) AS hospital_id, any_value(CAST(charted_at AS DATE)) AS charted_date,
+         any_value(Paciente) AS Paciente, any_value(ICULOS) AS ICULOS, min(received_at) AS received, count(*) AS copies,
+         bool_or(received_at > charted_at + INTERVAL 2 HOUR) AS is_late
+  FROM icu_hours GROUP BY record_id),
+firsts AS (SELECT arg_min(record_id, (received, record_id)) AS record_id FROM messages GROUP BY Paciente, ICULOS)
+SELECT hospital_id, charted_date, sum(copies) AS rows, count(*) AS messages, sum(copies) - count(*) AS redelivered,
+       count_if(record_id NOT IN (SELECT record_id FROM firsts)) AS corrections, count_if(is_late) AS late
+FROM messages GROUP BY hospital_id, charted_date
 """
 
 LATEST_PATIENT_STATUS_SQL = SCORED_HOURS_CTE + """
@@ -672,9 +676,68 @@ SELECT model_name, count(*) AS patients, count(onset) AS septic_patients, count(
 FROM p LEFT JOIN onset USING (Paciente) LEFT JOIN hits USING (model_name, Paciente) GROUP BY model_name
 """
 
+STAY_GAP_REPORT_SQL = CLEAN_HOURS_CTE + """
+, steps AS (SELECT hospital_id, Paciente, lead(ICULOS, 1, ICULOS + 1) OVER (PARTITION BY Paciente ORDER BY ICULOS) - ICULOS - 1 AS gap FROM H)
+SELECT hospital_id, count(DISTINCT Paciente) AS patients, count(*) AS rows, sum(gap) AS missing_hours, count_if(gap > 0) AS gaps,
+       count(DISTINCT CASE WHEN gap > 0 THEN Paciente END) AS patients_with_gaps, max(gap) AS longest_gap,
+       sum(gap) / (count(*) + sum(gap)) AS missing_share
+FROM steps GROUP BY hospital_id
+"""
+
+_DRIFT_COLUMNS = [*MEASUREMENTS, "Age"]
+
+MONTHLY_FEATURE_DRIFT_SQL = CLEAN_HOURS_CTE + f"""
+, D AS (SELECT date_trunc('month', charted_at)::DATE AS month, {", ".join(_DRIFT_COLUMNS)} FROM H),
+L AS (SELECT * FROM D UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_DRIFT_COLUMNS)}))),
+months AS (SELECT column_name, month, count(*) AS rows, count(value) AS observed, avg(value) AS mean FROM L GROUP BY ALL),
+grid AS (SELECT * FROM (SELECT DISTINCT column_name, value FROM L WHERE value IS NOT NULL) JOIN months USING (column_name)),
+n AS (SELECT column_name, month, value, count(*) AS n FROM L WHERE value IS NOT NULL GROUP BY ALL),
+shares AS (
+  SELECT column_name, month, value, sum(coalesce(n, 0)) OVER (PARTITION BY column_name, month ORDER BY value) / nullif(observed, 0) AS share
+  FROM grid LEFT JOIN n USING (column_name, month, value)),
+distances AS (
+  SELECT s.column_name, s.month, max(abs(s.share - b.share)) AS ks
+  FROM shares s JOIN shares b ON b.column_name = s.column_name AND b.value = s.value AND b.month = (SELECT min(month) FROM D)
+  GROUP BY ALL)
+SELECT column_name, month, rows, observed, 1 - observed / rows AS missing_share, mean, ks
+FROM months LEFT JOIN distances USING (column_name, month)
+"""
+
 REPORTS: dict[str, str] = {
+    "stay_gap_report": STAY_GAP_REPORT_SQL,
+    "monthly_feature_drift": MONTHLY_FEATURE_DRIFT_SQL,
     "wbc_unit_normalised_scores": WBC_UNIT_NORMALISED_SCORES_SQL,
     "patient_strata_by_region": PATIENT_STRATA_BY_REGION_SQL,
     "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "alert_lead_time_report": ALERT_LEAD_TIME_REPORT_SQL,
 }
+
+_KNOWN_VITALS = [*VITALS, "Age", "Gender"]
+
+# Every hour against all versions that had arrived an hour after it was charted.
+POINT_IN_TIME_FEATURES_SQL = CLEAN_HOURS_CTE + f"""
+, known AS (
+  SELECT h.ICULOS AS hour, h.SepsisLabel AS label, v.*,
+         row_number() OVER (PARTITION BY h.Paciente, h.ICULOS, v.ICULOS ORDER BY v.received_at DESC, v.record_id DESC) AS version
+  FROM H h JOIN valid v ON v.Paciente = h.Paciente AND v.ICULOS <= h.ICULOS
+                       AND v.received_at <= h.charted_at + INTERVAL 60 MINUTE),
+P AS (
+  SELECT Paciente, hour AS ICULOS,
+         {", ".join(f"arg_max({c}, ICULOS) FILTER ({c} IS NOT NULL AND ICULOS >= hour - 12) AS {c}" for c in LABS)},
+         {", ".join(f"arg_max({c}, ICULOS) FILTER ({c} IS NOT NULL) AS {c}" for c in _KNOWN_VITALS)}
+  FROM known WHERE version = 1 GROUP BY Paciente, hour)
+SELECT H.Paciente, H.ICULOS, {", ".join(f"P.{c}" for c in [*MEASUREMENTS, "Age", "Gender"])},
+       coalesce((P.Resp >= 22)::INT, 0) + coalesce((P.SBP <= 100)::INT, 0) AS qsofa_score_partial,
+       coalesce((P.Temp > 38 OR P.Temp < 36)::INT, 0) + coalesce((P.HR > 90)::INT, 0) + coalesce((P.Resp > 20)::INT, 0)
+         + coalesce((P.WBC > 12000 OR P.WBC < 4000)::INT, 0) AS sirs_score, H.SepsisLabel
+FROM H LEFT JOIN P USING (Paciente, ICULOS)
+"""
+
+_FITTED = _MEAN_STAGES.replace("FROM icu_hours", "FROM icu_hours WHERE received_at < TIMESTAMP '2024-07-01 00:00:00'")
+
+IMPUTE_FROM_STORED_FIT_SQL = _MEAN_STAGES + f"""
+, FIT AS ({_FITTED} SELECT * FROM M)
+SELECT F.Paciente, F.ICULOS, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in MEASUREMENTS)} FROM F, FIT
+"""
+
+ORACLES.update({"point_in_time_features": POINT_IN_TIME_FEATURES_SQL, "impute_from_stored_fit": IMPUTE_FROM_STORED_FIT_SQL})

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.scores import add_sirs
-from wardline.operators import evaluation, ingest
+from wardline.operators import evaluation, ingest, profiling
 from wardline.plans import jobs
+from wardline.schema import MEASUREMENTS
 from wardline.sources.tables import read_table
 
 
@@ -76,3 +77,13 @@ def alert_lead_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.median("lead").alias("median_lead_hours"),
         F.count_if(~septic & (F.col("alerts") > 0)).alias("false_alarm_patients"),
         F.sum("false_alerts").alias("false_alerts"))
+
+
+def stay_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours missing inside stays and the longest gap, per site, to find feeds that drop hours."""
+    return profiling.stay_gaps(jobs.hours(spark, tables_dir))
+
+
+def monthly_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's measurements have moved from those of the first month."""
+    return profiling.monthly_drift(jobs.hours(spark, tables_dir), [*MEASUREMENTS, "Age"])

@@ -52,8 +52,9 @@ def _write_data(df: DataFrame, root: str, partition_by=None) -> str:
 
 def read_dataset(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """The dataset's newest committed state (empty frame if ``schema`` is given and none exists)."""
-    state = storage.latest_commit(spark, root)
-    if state is None:
+    commits = storage.commits_since(spark, root, lambda c: c.get("mode") != "batch")
+    state = commits and {**commits[-1], "data": [d for c in commits for d in c["data"]]}
+    if not state:
         if schema is None:
             raise FileNotFoundError(f"no committed dataset at {root}")
         return spark.createDataFrame([], schema)
@@ -83,13 +84,15 @@ def overwrite_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def append_dataset(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append ``df`` as a new batch; earlier batches are never rewritten."""
+    """Append ``df`` as a new batch; earlier batches are never rewritten.
+
+    The commit names this batch alone, and readers add up all batches since the
+    dataset was last replaced. Appends that run at the same time all survive.
+    """
     spark = df.sparkSession
     root = f"{folder.rstrip('/')}/{name}"
-    previous = storage.latest_commit(spark, root)
     data = _write_data(df, root)
-    batches = (previous["data"] if previous else []) + [data]
-    storage.commit(spark, root, {"data": batches, "schema": df.schema.json(), "mode": "append"})
+    storage.commit(spark, root, {"data": [data], "schema": df.schema.json(), "mode": "batch"})
     return read_dataset(spark, root)
 
 

@@ -107,3 +107,14 @@ def latest_commit(spark: SparkSession, root: str) -> dict | None:
     if not names:
         return None
     return json.loads(read_text(spark, f"{root}/{COMMITS}/{names[-1]}"))
+
+
+def commits_since(spark: SparkSession, root: str, whole) -> list[dict]:
+    """The newest commits, oldest first, from the last one for which ``whole`` is true."""
+    names = [n for n in list_names(spark, f"{root}/{COMMITS}", dirs=False) if n.endswith(".json")]
+    found = []
+    for name in reversed(names):
+        found.insert(0, json.loads(read_text(spark, f"{root}/{COMMITS}/{name}")))
+        if whole(found[0]):
+            break
+    return found
