@@ -21,7 +21,7 @@ from wardline.operators import merge
 from wardline.session import cut_lineage, scratch_path, stored_dir
 from wardline.sources import snapshots
 from wardline.sources.tables import read_table
-from wardline.streaming import feed
+from wardline.streaming import feed, stays
 
 KEY = ["Paciente", "ICULOS"]
 
@@ -585,11 +585,11 @@ def _streamed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.maintain_clean_hours(spark, tables_dir, *_stream_folders(spark, tables_dir, "hours"))
 
 
-def _stream_folders(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str]:
-    """Table and progress folders of a feed, the same in every run."""
+def _stream_folders(spark: SparkSession, tables_dir: str, purpose: str, table: str = "icu_hours") -> tuple[str, str]:
+    """Table and progress folders of a feed, the same in every run until a file of it is replaced."""
     name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    root = stored_dir(spark, f"streams/{name}/{purpose}")
-    return root, f"{root}-progress"
+    root = feed.table_folder(spark, tables_dir, table, stored_dir(spark, f"streams/{name}/{purpose}"))
+    return f"{root}/table", f"{root}/progress"
 
 
 def stream_ingest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -605,20 +605,20 @@ def stream_clinical_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_patient_strata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each patient's flags and stratum code from the streamed table's unimputed scores."""
-    flags = cohorts.patient_flags(add_scores(_streamed_hours(spark, tables_dir)))
-    return flags.withColumn("Grupo", cohorts.stratum_code())
+    """Each patient's flags and stratum code, kept current in per-patient streaming state."""
+    flags = stays.maintain_patient_flags(spark, tables_dir, *_stream_folders(spark, tables_dir, "flags"))
+    return flags.select("Paciente", "label_flag", "qsofa_flag", "sirs_flag", cohorts.stratum_code().alias("Grupo"))
 
 
 def stream_lab_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labs carried forward at most 12 rows over the streamed clean table."""
-    return fills.forward_fill(_streamed_hours(spark, tables_dir)).select(*KEY, *LABS)
+    """Labs carried forward at most 12 rows; late rows and corrections revise the hours they reach."""
+    return stays.maintain_carried_labs(spark, tables_dir, *_stream_folders(spark, tables_dir, "labs")).select(*KEY, *LABS)
 
 
 def stream_scored_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid scores joined to the labels of their hours, both sides streamed."""
     h = _streamed_hours(spark, tables_dir)
-    scores = feed.maintain_latest_scores(spark, tables_dir, *_stream_folders(spark, tables_dir, "scores"))
+    scores = feed.maintain_latest_scores(spark, tables_dir, *_stream_folders(spark, tables_dir, "scores", "alert_scores"))
     return evaluation.scored_hours(scores, h)
 
 

@@ -56,6 +56,12 @@ def prepare_dataset(hours: DataFrame, strategy: str = "mean", seed: int = 42, n_
     strata = with_grupo.groupBy(roles.entity).agg(F.max("Grupo").alias("Grupo"))
     split = splits.stratified_group_split(strata, seed=seed, test_size=test_size, roles=roles)
     rows = with_grupo.join(split.select(roles.entity, "split"), roles.entity, "inner")
+    out = with_folds_and_weights(rows, n_folds, roles).select(*PREPARED_COLUMNS)
+    return Prepared(out, cohorts.stratum_counts(split, roles))
+
+
+def with_folds_and_weights(rows: DataFrame, n_folds: int = 3, roles: Roles = CLINICAL) -> DataFrame:
+    """Add ``fold`` and ``weight``, made from the rows whose ``split`` is 'train' and NULL on all others."""
     train = rows.where(F.col("split") == "train")
     folds = splits.patient_folds(train.select(roles.entity, roles.order), n_folds, roles)
     rows = rows.join(folds, roles.entity, "left")
@@ -64,6 +70,5 @@ def prepare_dataset(hours: DataFrame, strategy: str = "mean", seed: int = 42, n_
     weight = (F.when(F.col("_pos") == 0, F.raise_error(F.lit("prepare_dataset: no positive training row")))
                .when(F.col("split") != "train", F.lit(None).cast("double"))
                .when(label == 1, F.col("_neg") / F.col("_pos")).otherwise(F.lit(1.0)).cast("double"))
-    rows = rows.crossJoin(F.broadcast(counts)).withColumn("weight", weight)
-    out = rows.select(*[F.col(c) for c in PREPARED_COLUMNS[:-2]], F.col("fold").cast("int"), "weight")
-    return Prepared(out, cohorts.stratum_counts(split, roles))
+    return rows.crossJoin(F.broadcast(counts)).withColumn("weight", weight) \
+        .withColumn("fold", F.col("fold").cast("int")).drop("_pos", "_neg")

@@ -22,7 +22,7 @@ from wardline.operators import merge
 from wardline.schema import ALERT_SCORES_SCHEMA, ICU_HOURS_SCHEMA
 from wardline.sources import storage
 from wardline.sources.snapshots import read_dataset
-from wardline.sources.tables import table_path
+from wardline.sources.tables import read_table, table_path
 
 
 def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_trigger: int = 16) -> DataFrame:
@@ -34,6 +34,24 @@ def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(tables_dir)
 
 
+def table_folder(spark: SparkSession, tables_dir: str, table: str, root: str) -> str:
+    """Where under ``root`` the streamed state of this table lives.
+
+    A stream never reads a file twice, so its state is only good while the files that it
+    read are as they were. Their sizes and times are kept; once one was replaced or
+    removed, the state starts afresh in a folder of its own.
+    """
+    files = read_table(spark, tables_dir, table).inputFiles()
+    now = {f: list(state) for f, state in zip(files, storage.file_states(spark, files))}
+    last = storage.latest_commit(spark, f"{root}/inputs")
+    version = last["version"] if last else 0
+    if last and any(now.get(f) != state for f, state in last["files"].items()):
+        version += 1
+    if not last or last["files"] != now:
+        storage.commit(spark, f"{root}/inputs", {"files": now, "version": version})
+    return f"{root}/version-{version}"
+
+
 def _run(stream: DataFrame, upsert, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
