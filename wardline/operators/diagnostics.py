@@ -9,12 +9,16 @@ stacked frame, grouped by method, so one pass covers all methods.
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.ordering import edge_bucket, ordered_scan, quantile_edges
 from wardline.schema import CLINICAL, Roles
+from wardline.session import ship_by_value
 
 
 def stack_variants(variants: dict[str, DataFrame], column: str, roles: Roles = CLINICAL) -> DataFrame:
@@ -31,9 +35,8 @@ def kde_comparison(stacked: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density per method on a grid of ``points`` from min - 3h to max + 3h.
 
     Bandwidth ``h = stddev_samp * n^(-1/5)``. Values are first collapsed to
-    (method, value, count), each distinct value is spread over the grid and
-    the sums combine map-side by (method, point), so the only shuffle carries
-    methods x points partial sums.
+    (method, value, count); each task adds up its values' densities on the grid,
+    so the last shuffle carries methods x points partial sums of each task.
     """
     vals = stacked.where(F.col("value").isNotNull())
     params = vals.groupBy("method").agg(
@@ -44,17 +47,26 @@ def kde_comparison(stacked: DataFrame, points: int = 200) -> DataFrame:
         "method", "n", "h", (F.col("lo") - 3 * F.col("h")).alias("x0"),
         ((F.col("hi") + 3 * F.col("h")) - (F.col("lo") - 3 * F.col("h"))).alias("span"))
     distinct = vals.groupBy("method", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def run(frames):
+        # One row for each method and grid point, added up over the task's values.
+        sums: dict[tuple, np.ndarray] = {}
+        for frame in frames:
+            for key, f in frame.groupby(["method", "n", "h", "x0", "span"]):
+                _, _, h, x0, span = key
+                x = x0 + np.arange(points) * span / (points - 1)
+                value, count = f["value"].to_numpy(), f["cnt"].to_numpy()
+                total = sums.setdefault(key, np.zeros(points))
+                for at in range(0, len(value), 4096):
+                    z = (x[:, None] - value[at:at + 4096]) / h
+                    total += np.exp(-(z * z) / 2) @ count[at:at + 4096]
+        for (method, n, h, x0, span), total in sums.items():
+            yield pd.DataFrame({"method": method, "point_index": range(points), "x": x0 + np.arange(points) * span / (points - 1),
+                                "density": total / (n * h * math.sqrt(2 * math.pi))})
+
     # At most one row per method: broadcast.
-    spread = distinct.join(F.broadcast(params), "method").select(
-        "method", "value", "cnt", "n", "h", "x0", "span",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
-    x = F.col("x0") + F.col("point_index") * F.col("span") / F.lit(points - 1)
-    z = (x - F.col("value")) / F.col("h")
-    dens = spread.groupBy("method", "point_index").agg(
-        F.sum(F.col("cnt") * F.exp(-(z * z) / 2)).alias("_s"), F.first(x).alias("x"),
-        F.first("n").alias("n"), F.first("h").alias("h"))
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select("method", F.col("point_index").cast("int"), "x", (F.col("_s") / norm).alias("density"))
+    spread = distinct.join(F.broadcast(params), "method").mapInPandas(run, "method string, point_index int, x double, density double")
+    return spread.groupBy("method", "point_index").agg(F.first("x").alias("x"), F.sum("density").alias("density"))
 
 
 def exact_quantiles(stacked: DataFrame, probs: list[float], buckets: int = 64) -> DataFrame:
@@ -124,35 +136,62 @@ def approx_boxplot_stats(stacked: DataFrame, accuracy: int = 1000) -> DataFrame:
     return _whiskers(stacked, quartiles)
 
 
-def _pair_stats(a: str, b: str) -> list[Column]:
-    x, y = F.col(a), F.col(b)
-    return [F.struct(F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"),
-                     F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy")).alias(f"{a}|{b}")]
+_SUMS = ("n", "mean_a", "mean_b", "saa", "sbb", "sab", "low", "high")
+
+
+def _pair_sums(values: np.ndarray) -> dict[str, np.ndarray]:
+    """For all pairs of columns (a, b), over the rows that hold both: count, means, centred sums and the range of a."""
+    seen = ~np.isnan(values)
+    centre = np.where(seen.any(axis=0), np.nan_to_num(values).sum(axis=0) / np.maximum(seen.sum(axis=0), 1), 0.0)
+    x, mask = np.where(seen, values - centre, 0.0), seen.astype(float)
+    n, total = mask.T @ mask, x.T @ mask
+    some = np.maximum(n, 1)
+    saa = (x * x).T @ mask - total ** 2 / some
+    sab = x.T @ x - total * total.T / some
+    low, high = (np.stack([edge(np.where(seen[:, b, None] & seen, values, none), axis=0) for b in range(values.shape[1])], axis=1)
+                 for edge, none in ((np.min, np.inf), (np.max, -np.inf)))
+    mean = centre[:, None] + total / some
+    return dict(zip(_SUMS, (n, mean, mean.T, saa, saa.T, sab, low, high)))
 
 
 def correlation_matrix(df: DataFrame, columns, group_cols=()) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered column pair.
 
-    One aggregate computes n and centred sums for each unordered pair (rows
-    where both are present); the mirror pairs and the diagonal are derived.
+    Each batch of rows gives a few small matrices (counts, means, centred sums
+    over the rows where both columns are present), which Spark then merges.
     NULL when n < 2 or a column is constant over the pair's rows.
     """
-    columns = list(columns)
-    group_cols = list(group_cols)
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = [c for a, b in pairs for c in _pair_stats(a, b)]
-    wide = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-    long = wide.unpivot(group_cols, [f"{a}|{b}" for a, b in pairs], "_pair", "_s")
-    split = F.split(F.col("_pair"), "\\|")
-    undefined = (F.col("_s.n") < 2) | (F.col("_s.sxx") == 0) | (F.col("_s.syy") == 0)
-    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_s.sxy") / F.sqrt(F.col("_s.sxx") * F.col("_s.syy"))))
-    corr = (F.when(undefined, F.lit(None).cast("double"))
-             .when(split[0] == split[1], F.lit(1.0)).otherwise(ratio))
-    half = long.select(*group_cols, split[0].alias("col_a"), split[1].alias("col_b"),
-                       F.col("_s.n").cast("long").alias("n"), corr.alias("corr"))
-    mirror = half.where(F.col("col_a") != F.col("col_b")).select(
-        *group_cols, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "corr")
-    return half.unionByName(mirror)
+    columns, group_cols = list(columns), list(group_cols)
+    k = len(columns)
+    names = ["_group", "_pair", *_SUMS]
+
+    def run(frames):
+        for frame in frames:
+            for group, f in frame.groupby("_group"):
+                sums = _pair_sums(f[columns].to_numpy(float, na_value=np.nan))
+                yield pd.DataFrame({"_group": group, "_pair": range(k * k)} | {s: sums[s].ravel() for s in _SUMS})[names]
+
+    # Groups are few (such as imputation methods); their values travel as one string.
+    group = F.to_json(F.struct(*group_cols)) if group_cols else F.lit("{}")
+    parts = df.select(group.alias("_group"), *[F.col(c).cast("double").alias(c) for c in columns]) \
+        .mapInPandas(run, "_group string, _pair int, " + ", ".join(f"{s} double" for s in _SUMS)).where("n > 0")
+    pair = Window.partitionBy("_group", "_pair")
+    away = {s: F.col(f"mean_{s}") - F.sum(F.col("n") * F.col(f"mean_{s}")).over(pair) / F.sum("n").over(pair) for s in "ab"}
+    merged = parts.select("*", *[c.alias(f"away_{s}") for s, c in away.items()]).groupBy("_group", "_pair").agg(
+        F.sum("n").cast("long").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+        *[F.sum(F.col(f"s{a}{b}") + F.col("n") * F.col(f"away_{a}") * F.col(f"away_{b}")).alias(f"s{a}{b}") for a, b in ("aa", "bb", "ab")])
+
+    spark = df.sparkSession
+    groups = df.select(group.alias("_group"), *group_cols).distinct() if group_cols else spark.createDataFrame([("{}",)], "_group string")
+    wanted = groups.crossJoin(F.broadcast(spark.createDataFrame(
+        [(i * k + j, j * k + i, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "_pair int, _mirror int, col_a string, col_b string")))
+    other = merged.select("_group", F.col("_pair").alias("_mirror"), (F.col("low") == F.col("high")).alias("_constant"))
+    found = wanted.join(merged, ["_group", "_pair"], "left").join(other, ["_group", "_mirror"], "left")
+    undefined = F.col("n").isNull() | (F.col("n") < 2) | (F.col("low") == F.col("high")) | F.col("_constant")
+    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("sab"), F.sqrt(F.col("saa") * F.col("sbb")))))
+    corr = F.when(undefined, F.lit(None).cast("double")).when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(ratio)
+    return found.select(*group_cols, "col_a", "col_b", F.coalesce("n", F.lit(0)).alias("n"), corr.alias("corr"))
 
 
 def correlation_difference(stacked_wide: DataFrame, columns, base: str) -> DataFrame:
@@ -186,3 +225,6 @@ def variant_summary(original: DataFrame, variants: dict[str, DataFrame], columns
     return long.select("method", "column_name", F.col("_s.n").cast("long").alias("n"), F.col("_s.mean").alias("mean"),
                        F.col("_s.stddev").alias("stddev"), F.col("_s.min").alias("min"), F.col("_s.max").alias("max"),
                        F.col("_s.filled").cast("long").alias("filled"))
+
+
+ship_by_value(sys.modules[__name__])

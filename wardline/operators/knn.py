@@ -9,22 +9,20 @@ either their plain mean or an inverse-distance mean; zero-distance donors,
 if any, take all the weight. Without a scored donor the patient's mean is
 used. Donor values are always original observations.
 
-Distributed shape: ``groupBy(entity).applyInPandas`` sends each patient's
-rows to one Python task through Arrow; the kernel is vectorised NumPy over
-blocks of target rows, so its memory is bounded by block x rows x columns.
+Distributed shape: ``groupBy(entity).applyInArrow`` sends each patient's
+rows to one Python task; the kernel is vectorised NumPy over blocks of target
+rows, so its memory is bounded by block x rows.
 Patients are independent, so the shuffle by patient is the only exchange.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-import sys
 
 from wardline.schema import CLINICAL, Roles
 from wardline.session import ship_by_value
@@ -52,61 +50,59 @@ def _fill_block(values: np.ndarray, k: int, weights: str) -> np.ndarray:
     mask = observed[:, usable]
     m = x.shape[1]
     targets_any = np.flatnonzero((~mask).any(axis=1))
+    known = np.where(mask, x, 0.0)
     for start in range(0, len(targets_any), _BLOCK):
         rows = targets_any[start:start + _BLOCK]
-        both = mask[rows, None, :] & mask[None, :, :]
-        diff = np.where(both, x[rows, None, :] - x[None, :, :], 0.0)
-        s = both.sum(axis=2)
+        squares, s = np.zeros((len(rows), len(x))), np.zeros((len(rows), len(x)))
+        for j in range(m):
+            both = mask[rows, j, None] & mask[:, j]
+            step = (known[rows, j, None] - known[:, j]) * both
+            squares += step * step
+            s += both
         with np.errstate(divide="ignore", invalid="ignore"):
-            dist = np.sqrt(m / s * (diff * diff).sum(axis=2))
-        dist[s == 0] = np.inf
+            dist = np.where(s > 0, np.sqrt(m / s * squares), np.inf)
         for j, col in enumerate(usable):
             need = np.flatnonzero(~mask[rows, j])
-            if need.size == 0:
-                continue
-            donors = np.flatnonzero(mask[:, j])
-            d = dist[np.ix_(need, donors)]
-            # Donors are in hour order, so a stable sort sends ties to the earlier hour.
-            nearest = np.argsort(d, axis=1, kind="stable")[:, :k]
-            nd = np.take_along_axis(d, nearest, axis=1)
-            nv = x[donors, j][nearest]
-            scored = np.isfinite(nd)
-            if weights == "distance":
-                zero = scored & (nd == 0)
-                has_zero = zero.any(axis=1)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    w = np.where(scored, 1.0 / nd, 0.0)
-                w = np.where(has_zero[:, None], zero.astype(float), w)
-            else:
-                w = scored.astype(float)
-            total = w.sum(axis=1)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                filled = np.where(w > 0, w * nv, 0.0).sum(axis=1) / total
-            fallback = x[donors, j].mean()
-            out[rows[need], col] = np.where(total > 0, filled, fallback)
+            if need.size:
+                donors = np.flatnonzero(mask[:, j])
+                out[rows[need], col] = _from_nearest(dist[np.ix_(need, donors)], x[donors, j], k, weights)
     return out
 
 
-def knn_kernel(pdf: pd.DataFrame, blocks: tuple[KnnBlock, ...], order_col: str) -> pd.DataFrame:
-    """Impute one patient's rows block by block (pure function of the rows)."""
-    pdf = pdf.sort_values(order_col, kind="stable").reset_index(drop=True)
-    for block in blocks:
-        cols = list(block.columns)
-        vals = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
-        pdf[cols] = _fill_block(vals, block.k, block.weights)
-    return pdf
+def _from_nearest(dist: np.ndarray, values: np.ndarray, k: int, weights: str) -> np.ndarray:
+    """Mean of the k nearest donors' values for each row of ``dist`` (row x donor), which is used up."""
+    at = np.arange(len(dist))
+    total, weighted, exact = np.zeros(len(dist)), np.zeros(len(dist)), np.zeros(len(dist), bool)
+    for _ in range(min(k, len(values))):
+        # Donors are in hour order, so the first of equal distances is the earlier hour.
+        nearest = dist.argmin(axis=1)
+        d = dist[at, nearest]
+        dist[at, nearest] = np.inf
+        if weights == "distance":
+            exact |= d == 0
+            with np.errstate(divide="ignore"):
+                w = np.where(exact, d == 0, 1.0 / d)
+        else:
+            w = np.isfinite(d).astype(float)
+        total += w
+        weighted += w * values[nearest]
+    with np.errstate(invalid="ignore"):
+        return np.where(total > 0, weighted / total, values.mean())
 
 
 def knn_impute(df: DataFrame, blocks: tuple[KnnBlock, ...], roles: Roles = CLINICAL) -> DataFrame:
     """Apply the per-patient nearest-row fills of ``blocks``; all other columns pass through."""
-    schema = df.schema
-    cols = df.columns
-    order_col = roles.order
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return knn_kernel(pdf, blocks, order_col)[cols]
-
-    return df.groupBy(roles.entity).applyInPandas(run, schema)
+    def run(stay: pa.Table) -> pa.Table:
+        stay = stay.sort_by(roles.order)
+        for block in blocks:
+            columns = [stay.column(c) for c in block.columns]
+            values = np.column_stack([c.to_numpy().astype(float) for c in columns])
+            for name, old, new in zip(block.columns, columns, _fill_block(values, block.k, block.weights).T):
+                if old.null_count:
+                    stay = stay.set_column(stay.schema.get_field_index(name), name, pa.array(new, from_pandas=True))
+        return stay
+
+    return df.groupBy(roles.entity).applyInArrow(run, df.schema)
 
 
 VITAL_BLOCK = KnnBlock(CLINICAL.vitals, 3, "uniform")

@@ -173,15 +173,26 @@ def imputation_variants(h: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def column_variants(h: DataFrame, column: str) -> dict[str, DataFrame]:
+    """As ``imputation_variants``, for one measurement: only its own block of columns is imputed."""
+    block = list(VITALS if column in VITALS else LABS)
+    nearest = knn.knn_fill_uniform if column in VITALS else knn.knn_fill_distance
+    return {
+        "mean": fills.impute_mean(h).select(*KEY, column),
+        "custom-mean": fills.impute_custom_mean(h).select(*KEY, column),
+        "knn": nearest(h.select(*KEY, *block)).select(*KEY, column),
+    }
+
+
 def stack_variants(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
     """One measurement from each imputation method, stacked and labelled by method."""
-    return diagnostics.stack_variants(imputation_variants(hours(spark, tables_dir)), column)
+    return diagnostics.stack_variants(column_variants(hours(spark, tables_dir), column), column)
 
 
 def kde_comparison(spark: SparkSession, tables_dir: str, column: str = "HR") -> DataFrame:
     """Kernel density of one measurement as observed and after each imputation method."""
     h = hours(spark, tables_dir)
-    variants = {"original": h.select(*KEY, *MEASUREMENTS), **imputation_variants(h)}
+    variants = {"original": h.select(*KEY, column), **column_variants(h, column)}
     return diagnostics.kde_comparison(cut_lineage(diagnostics.stack_variants(variants, column)))
 
 
