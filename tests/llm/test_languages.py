@@ -67,3 +67,27 @@ def test_scripts_of_words():
     data, offsets = text.text_bytes(pa.array(["abc é вода", None, "σπίτι 日本 x"]))
     starts, _, _ = text.word_spans(data, offsets)
     assert [languages.NAMES[s] for s in languages.word_scripts(data, starts)] == ["latin", "latin", "cyrillic", "greek", "han", "latin"]
+
+
+def test_letters_count_and_symbols_do_not(spark):
+    """Two bytes of a Cyrillic letter are one letter; emoji, selectors and byte-order marks have no script."""
+    rng = random.Random(4)
+    train = spark.createDataFrame([(sentence(rng, x), x) for x in ("en", "ru") for _ in range(30)] +
+                                  [("\u6c34\u662f\u4f60\u597d " * 9, "zh")] * 30, "text string, lang string")
+    mixed = "the house would there which water and thing shall the with" + " это вода который дом может"
+    letters = [sum(c.isalpha() for c in part) for part in (mixed[:58], mixed[58:])]
+    assert letters[0] > letters[1] and len(mixed[58:].encode()) > 0.7 * letters[0]
+    rows = [mixed, "water\U0001F600", "the \u2764\uFE0F", "\uFEFFhouse", "\u6c34\u662f\u4f60"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "id int, text string")
+    got = {r.id: r for r in languages.detect(docs, languages.train(train)).collect()}
+    assert [got[i].lang_pred for i in range(5)] == ["en", "en", "en", "en", "zh"]
+    assert got[0].score == letters[0] / sum(letters)
+
+
+def test_long_texts_get_the_same_path(monkeypatch):
+    monkeypatch.setattr(languages, "BLOCK", 7)
+    rng = np.random.default_rng(6)
+    for words in (15, 21, 40, 300):
+        scores = rng.normal(size=(words, 4)).astype(np.float32)
+        whole = languages.best_path(scores, np.array([0]), np.array([words]), 1.5)
+        assert np.array_equal(languages.best_long_path(scores, 1.5), whole)

@@ -29,7 +29,7 @@ def brute(texts, length):
     return out
 
 
-@pytest.mark.parametrize("most", [50_000, 3])
+@pytest.mark.parametrize("most", [5_000, 3])
 def test_matches_plain_windows(spark, monkeypatch, most):
     monkeypatch.setattr(suffixes, "MOST_CONTEXTS", most)
     rng = random.Random(8)

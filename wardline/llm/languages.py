@@ -23,44 +23,70 @@ from wardline.llm import text as texts
 from wardline.session import ship_by_value
 
 UNKNOWN = "und"
-#: Last code point of each script range and its script; what lies between counts as the next script.
-SCRIPTS = [(0x36F, "latin"), (0x3FF, "greek"), (0x52F, "cyrillic"), (0x58F, "armenian"), (0x5FF, "hebrew"),
-           (0x8FF, "arabic"), (0xDFF, "indic"), (0xEFF, "thai"), (0x10FF, "georgian"), (0x11FF, "hangul"),
-           (0x2DFF, "latin"), (0x30FF, "kana"), (0x9FFF, "han"), (0xABFF, "latin"), (0xD7FF, "hangul"), (0x10FFFF, "han")]
-NAMES = sorted({name for _, name in SCRIPTS}, key=[name for _, name in SCRIPTS].index)
+#: Last code point of each range and the script of its letters; None for symbols, marks and emoji.
+SCRIPTS = [(0x40, None), (0x5A, "latin"), (0x60, None), (0x7A, "latin"), (0xBF, None), (0x2AF, "latin"), (0x36F, None),
+           (0x3FF, "greek"), (0x52F, "cyrillic"), (0x58F, "armenian"), (0x5FF, "hebrew"), (0x8FF, "arabic"), (0xDFF, "indic"),
+           (0xEFF, "thai"), (0x109F, "indic"), (0x10FF, "georgian"), (0x11FF, "hangul"), (0x1EFF, "latin"), (0x1FFF, "greek"),
+           (0x2BFF, None), (0x2DFF, "latin"), (0x303F, None), (0x30FF, "kana"), (0x312F, "han"), (0x318F, "hangul"),
+           (0x33FF, None), (0x4DBF, "han"), (0x4DFF, None), (0x9FFF, "han"), (0xABFF, "latin"), (0xD7FF, "hangul"),
+           (0xF8FF, None), (0xFAFF, "han"), (0xFB1C, "latin"), (0xFB4F, "hebrew"), (0xFDFF, "arabic"), (0xFE6F, None),
+           (0xFEFC, "arabic"), (0xFF20, None), (0xFF5A, "latin"), (0xFF65, None), (0xFF9F, "kana"), (0xFFDC, "hangul"),
+           (0x1FFFF, None), (0x3FFFF, "han"), (0x10FFFF, None)]
+NAMES = list(dict.fromkeys(name for _, name in SCRIPTS if name))
 GRAMS = 1 << 16
+#: Words of a block; texts of more than two blocks are labelled block by block.
+BLOCK = 2048
 
 
-def letter_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Bucket of the trigram around each letter byte; ``GRAMS`` for bytes outside letters.
+def letter_scripts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a letter begins at each byte, and a copy of the bytes with those outside letters set to 0.
 
-    Bytes of characters beyond ASCII count as letters. Case is folded for A-Z.
+    The second result is ``data`` for letters; case is folded for A-Z.
     """
-    fold = np.zeros(256, np.uint32)
+    letter, fold = np.zeros(256, bool), np.zeros(256, np.uint32)
     fold[97:123] = fold[65:91] = np.arange(97, 123)
+    letter[65:91] = letter[97:123] = True
     fold[128:] = np.arange(128, 256)
-    here = fold[data]
+    begins, here = letter[data], fold[data]
+    lead, script = _beyond_ascii(data)
+    begins[lead[script >= 0]] = True
+    for at in (lead[script < 0] + k for k in range(4)):
+        at = at[at < len(data)]
+        # The bytes of a symbol are its first and those from 0x80 to 0xBF that follow.
+        here[at[(data[at] < 0xC0) | np.isin(at, lead)]] = 0
+    return begins, here
+
+
+def _beyond_ascii(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters beyond ASCII begin, and their scripts; -1 for those that are no letters."""
+    lead = np.flatnonzero(data >= 0xC2)
+    if not len(lead):
+        return lead, lead
+    b = data[np.minimum(lead[:, None] + np.arange(4), len(data) - 1)].astype(np.int32)
+    point = np.where(b[:, 0] < 0xE0, (b[:, 0] & 31) << 6 | b[:, 1] & 63,
+                     np.where(b[:, 0] < 0xF0, (b[:, 0] & 15) << 12 | (b[:, 1] & 63) << 6 | b[:, 2] & 63,
+                              (b[:, 0] & 7) << 18 | (b[:, 1] & 63) << 12 | (b[:, 2] & 63) << 6 | b[:, 3] & 63))
+    scripts = np.array([NAMES.index(name) if name else -1 for _, name in SCRIPTS])
+    found = scripts[np.searchsorted([last for last, _ in SCRIPTS], point)]
+    return lead, np.where((point == 0xD7) | (point == 0xF7), -1, found)
+
+
+def letter_grams(here: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bucket of the trigram around each byte of a letter; ``GRAMS`` for bytes outside letters."""
     before, after = np.zeros_like(here), np.zeros_like(here)
     before[1:], after[:-1] = here[:-1], here[1:]
-    before[offsets[offsets < len(data)]] = 0
+    before[offsets[offsets < len(here)]] = 0
     after[offsets[offsets > 0] - 1] = 0
     bucket = ((before << 16 | here << 8 | after) * np.uint32(2654435761)) >> np.uint32(16)
     return np.where(here > 0, bucket, GRAMS).astype(np.int32)
 
 
 def word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Script of each word: that of its last letter outside the Latin ranges, else Latin."""
+    """Script of each word: that of its last letter in another script than Latin, else Latin."""
     out = np.zeros(len(starts), np.int64)
-    lead = np.flatnonzero(data >= 0xCD)  # Greek begins here
-    if len(lead):
-        b = data[np.minimum(lead[:, None] + np.arange(4), len(data) - 1)].astype(np.int64)
-        point = np.where(b[:, 0] < 0xE0, (b[:, 0] & 31) << 6 | b[:, 1] & 63,
-                         np.where(b[:, 0] < 0xF0, (b[:, 0] & 15) << 12 | (b[:, 1] & 63) << 6 | b[:, 2] & 63,
-                                  (b[:, 0] & 7) << 18 | (b[:, 1] & 63) << 12 | (b[:, 2] & 63) << 6 | b[:, 3] & 63))
-        script = np.array([NAMES.index(name) for _, name in SCRIPTS])[
-            np.minimum(np.searchsorted([last for last, _ in SCRIPTS], point), len(SCRIPTS) - 1)]
-        word = np.searchsorted(starts, lead, side="right") - 1
-        out[word[script > 0]] = script[script > 0]
+    lead, script = _beyond_ascii(data)
+    lead, script = lead[script > 0], script[script > 0]
+    out[np.searchsorted(starts, lead, side="right") - 1] = script
     return out
 
 
@@ -92,7 +118,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", most_rows: in
                     chosen = part.filter(pa.array([x == name for x in labels]))
                     data, offsets = texts.text_bytes(chosen.column("text"))
                     total = found.setdefault(name, np.zeros(GRAMS + 1 + len(NAMES), np.int64))
-                    total[:GRAMS + 1] += np.bincount(letter_grams(data, offsets), minlength=GRAMS + 1)
+                    total[:GRAMS + 1] += np.bincount(letter_grams(letter_scripts(data)[1], offsets), minlength=GRAMS + 1)
                     scripts = word_scripts(data, texts.word_spans(data, offsets)[0])
                     total[GRAMS + 1:] += np.bincount(scripts, minlength=len(NAMES))
         for name, total in found.items():
@@ -144,18 +170,67 @@ def best_path(scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, penalt
     return path
 
 
+def _advance(total: np.ndarray, scores: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """One word further: new totals (..., language) and the language each came from."""
+    best = total.argmax(axis=-1)[..., None]
+    switch = np.take_along_axis(total, best, axis=-1) - penalty
+    origin = np.where(switch > total, best, np.arange(total.shape[-1]))
+    return np.maximum(total, switch) + scores, origin.astype(np.int16)
+
+
+def best_long_path(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """As ``best_path`` for one long text, in blocks of ``BLOCK`` words that advance together.
+
+    A first pass finds the best score of each block for every pair of languages
+    before and after it. Chained, they give the totals with which each block begins;
+    a second pass finds the ways through the blocks.
+    """
+    words, n = scores.shape
+    count = -(-words // BLOCK)
+    steps = np.zeros((count * BLOCK, n))
+    steps[:words] = scores
+    steps = steps.reshape(count, BLOCK, n)
+    # Words after the end change nothing: no score, and no reason to switch.
+    pairs = np.where(np.eye(n, dtype=bool), 0.0, -1e15)[None].repeat(count, axis=0)
+    for t in range(BLOCK):
+        pairs, _ = _advance(pairs, steps[:, t, None], penalty)
+    begin = np.zeros((count, n))
+    for k in range(1, count):
+        begin[k] = (begin[k - 1][:, None] + pairs[k - 1]).max(axis=0)
+        begin[k] -= begin[k].max()
+    total, origins = begin, np.empty((BLOCK, count, n), np.int16)
+    for t in range(BLOCK):
+        total, origins[t] = _advance(total, steps[:, t], penalty)
+    # The way back through each block from every language after it, then the one that fits.
+    ways, state = np.empty((BLOCK, count, n), np.int16), np.arange(n, dtype=np.int64)[None].repeat(count, axis=0)
+    for t in range(BLOCK - 1, -1, -1):
+        ways[t] = state
+        state = np.take_along_axis(origins[t], state, axis=1).astype(np.int64)
+    path, last = np.empty((count, BLOCK), np.int64), int(total[-1].argmax())
+    for k in range(count - 1, -1, -1):
+        path[k] = ways[:, k, last]
+        last = state[k, last]
+    return path.ravel()[:words]
+
+
 def label_texts(model: Model, data: np.ndarray, offsets: np.ndarray, penalty: float):
     """Language index and share of letters of each text, and each word's text and language."""
     starts, _, text = texts.word_spans(data, offsets)
     n = len(offsets) - 1
     if not len(starts):
         return np.zeros(n, int), np.zeros(n), text, text
-    grams = letter_grams(data, offsets)
-    letters = np.add.reduceat((grams < GRAMS).astype(np.int64), starts)
+    begins, here = letter_scripts(data)
+    grams = letter_grams(here, offsets)
+    letters = np.add.reduceat(begins.astype(np.int64), starts)
     scores = np.column_stack([np.add.reduceat(table[grams], starts) for table in model.grams])
     scores += model.written[word_scripts(data, starts)] * (letters > 0)[:, None]
     lengths = np.bincount(text, minlength=n)
-    path = best_path(scores, np.cumsum(lengths) - lengths, lengths, penalty)
+    first = np.cumsum(lengths) - lengths
+    long = lengths > 2 * BLOCK
+    path = best_path(scores, first[~long], lengths[~long], penalty)
+    for k in np.flatnonzero(long):
+        words = slice(first[k], first[k] + lengths[k])
+        path[words] = best_long_path(scores[words], penalty)
     covered = np.bincount(text * len(model.languages) + path, letters, n * len(model.languages)).reshape(n, -1)
     return covered.argmax(axis=1), covered.max(axis=1) / np.maximum(covered.sum(axis=1), 1), text, path
 

@@ -56,8 +56,11 @@ def _distinct(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def with_features(docs: DataFrame, text: str = "text", output: str = "features") -> DataFrame:
-    """Replace the column ``text`` by the features of every whole text; nulls count as empty."""
-    keep = [c for c in docs.columns if c not in (text, output)]
+    """Replace the column ``text`` by the features of every whole text; nulls count as empty.
+
+    An input column named like ``output``, in any case, is replaced.
+    """
+    keep = [c for c in docs.columns if c.lower() not in (text.lower(), output.lower())]
     source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("__text"))
     schema = T.StructType([*source.schema.fields[:-1], T.StructField(output, T.ArrayType(T.DoubleType()))])
 
@@ -88,19 +91,23 @@ def fit(labelled: DataFrame, label: str = "quality", features: str = "features",
         n_pairs: int = 100_000, ridge: float = 1e-3, seed: int = 0) -> Ranker:
     """Fit on documents with a 0/1 label; other labels are left out.
 
-    About ``most_rows`` labelled rows at most are used, drawn by a hash of their
-    features. With labels of one kind only, all documents get the same score.
+    Rows equal in label and features become one with a count, by which it weighs.
+    About ``most_rows`` of these at most are used, drawn by a hash of their features,
+    however many copies there are. With labels of one kind only, all documents get
+    the same score.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).alias("good"), F.col(features).alias("x"))
+    rows = labelled.where(F.col(label).isin(0, 1)).groupBy(F.col(label).alias("good"), F.col(features).alias("x")) \
+        .agg(F.count(F.lit(1)).alias("n"))
     share = min(1.0, most_rows / max(rows.count(), 1))
     unit = F.shiftrightunsigned(F.xxhash64("x", F.lit(seed)), 11) * F.lit(2.0 ** -53)
     sample = sorted(rows.where(unit < share).collect())
     good = np.array([r["good"] for r in sample], bool)
     if good.all() or not good.any():
         return Ranker([0.0] * N_FEATURES, 0.0)
-    x = np.array([r["x"] for r in sample])
+    x, n = np.array([r["x"] for r in sample]), np.array([r["n"] for r in sample])
     rng = np.random.default_rng(seed)
-    pairs = x[rng.choice(np.flatnonzero(good), n_pairs)] - x[rng.choice(np.flatnonzero(~good), n_pairs)]
+    draw = lambda some: x[some][rng.choice(some.sum(), n_pairs, p=n[some] / n[some].sum())]
+    pairs = draw(good) - draw(~good)
     weights = np.zeros(x.shape[1])
     for _ in range(25):  # Newton steps of the logistic loss on differences
         p = 1 / (1 + np.exp(-np.clip(pairs @ weights, -500, 500)))
@@ -110,9 +117,10 @@ def fit(labelled: DataFrame, label: str = "quality", features: str = "features",
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    strengths = np.sort(x @ weights)
-    bad = int((~good).sum())
-    return Ranker(weights.tolist(), float(strengths[bad - 1:bad + 1].mean()))
+    order = np.argsort(x @ weights)
+    bad, upto = n[~good].sum(), np.cumsum(n[order])
+    around = order[np.searchsorted(upto, [bad - 1, bad], side="right")]
+    return Ranker(weights.tolist(), float((x[around] @ weights).mean()))
 
 
 ship_by_value(texts)

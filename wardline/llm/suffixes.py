@@ -20,7 +20,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from wardline.session import cut_lineage, ship_by_value
 
 ANCHOR = 16
 #: Contexts of one anchor that a task compares; anchors with more are resolved by their windows.
-MOST_CONTEXTS = 50_000
+MOST_CONTEXTS = 5_000
 
 
 def suffix_array(symbols: list[int]) -> list[int]:
@@ -192,6 +192,49 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "row long, anchor long, context long, begin int, size int, place int")
 
 
+def _mark_repeated(contexts: DataFrame) -> DataFrame:
+    """Keep contexts whose anchor stands elsewhere too, with ``repeated`` and ``edge``.
+
+    ``repeated`` contexts are equal to another as a whole. Of equal contexts, the one
+    next to a different context of its anchor is an ``edge`` and stands for all. The
+    rows are sorted by ranges of (anchor, context), so a frequent anchor spreads over
+    many tasks; the first and last row of a task may be edges without need.
+    """
+    def run(batches):
+        held = None
+        before = None
+        for batch in batches:
+            # The last row waits for the one after it.
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if len(held) > 1:
+                rows, held = held.slice(0, len(held) - 1), held.slice(len(held) - 1)
+                yield from marked(rows, before, held)
+                before = rows.slice(len(rows) - 1)
+        if held is not None and len(held):
+            yield from marked(held, before, None)
+
+    def marked(rows, before, after):
+        around = [t for t in (before, rows, after) if t is not None]
+        anchor, context = (np.concatenate([t.column(c).to_numpy() for t in around]) for c in ("anchor", "context"))
+        same_anchor, same = anchor[1:] == anchor[:-1], context[1:] == context[:-1]
+        first = 0 if before is None else 1
+        at = np.arange(len(rows)) + first
+
+        def side(values, step, outside):
+            padded = np.concatenate([[outside], values, [outside]])
+            return padded[at + step]
+
+        pairs = [(side(same_anchor, k, False), side(same_anchor & same, k, False)) for k in (0, 1)]
+        open_end = (at == 0) | (at == len(anchor) - 1)
+        repeated = pairs[0][1] | pairs[1][1]
+        edge = (pairs[0][0] & ~pairs[0][1]) | (pairs[1][0] & ~pairs[1][1]) | open_end
+        out = rows.drop_columns("context").append_column("repeated", pa.array(repeated)).append_column("edge", pa.array(edge))
+        yield from out.filter(pa.array(repeated | edge)).combine_chunks().to_batches()
+
+    return contexts.repartitionByRange("anchor", "context").sortWithinPartitions("anchor", "context").mapInArrow(
+        run, "row long, anchor long, begin int, size int, place int, repeated boolean, edge boolean")
+
+
 def _cut_contexts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Bytes of the wanted contexts."""
     lists = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "begin", "size", "place")).alias("at"))
@@ -272,17 +315,11 @@ def _compare_windows(contexts: DataFrame, length: int) -> DataFrame:
 
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     """All parts (``row``, ``begin``, ``end``) of ``docs`` (``row``, ``text``) that repeated strings cover."""
-    by_anchor = Window.partitionBy("anchor").orderBy("context")
-    before, after = F.lag("context").over(by_anchor), F.lead("context").over(by_anchor)
-    around = _anchors(docs, length).withColumn("before", before).withColumn("after", after)
-    same = lambda c: F.coalesce(F.col(c) == F.col("context"), F.lit(False))
-    # Of equal contexts, the one next to a different context stands for all.
-    state = cut_lineage(around.where("before is not null or after is not null").select(
-        "row", "anchor", "begin", "size", "place", (same("before") | same("after")).alias("repeated"),
-        ((F.col("before") != F.col("context")) | (F.col("after") != F.col("context"))).alias("edge")))
+    state = cut_lineage(_mark_repeated(_anchors(docs, length)))
     whole = state.where("repeated").select("row", "begin", (F.col("begin") + F.col("size")).alias("end"))
-    size = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
-    edges = state.where("edge").withColumn("many", size > MOST_CONTEXTS)
+    edges = state.where("edge")
+    sizes = edges.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_CONTEXTS).alias("many"))
+    edges = cut_lineage(edges.join(sizes, "anchor"))
     parts = _compare_contexts(_cut_contexts(docs, edges.where("not many")), length)
     frequent = edges.where("many")
     if not frequent.isEmpty():
