@@ -66,7 +66,7 @@ def test_scripts_of_words():
 
     data, offsets = text.text_bytes(pa.array(["abc é вода", None, "σπίτι 日本 x"]))
     starts, _, _ = text.word_spans(data, offsets)
-    assert [languages.NAMES[s] for s in languages.word_scripts(data, starts)] == ["latin", "latin", "cyrillic", "greek", "han", "latin"]
+    assert [languages.NAMES[s] for s in languages.word_scripts(languages.find_letters(data), starts)] == ["latin", "latin", "cyrillic", "greek", "han", "latin"]
 
 
 def test_letters_count_and_symbols_do_not(spark):

@@ -34,41 +34,50 @@ SCRIPTS = [(0x40, None), (0x5A, "latin"), (0x60, None), (0x7A, "latin"), (0xBF,
            (0x1FFFF, None), (0x3FFFF, "han"), (0x10FFFF, None)]
 NAMES = list(dict.fromkeys(name for _, name in SCRIPTS if name))
 GRAMS = 1 << 16
-#: Words of a block; texts of more than two blocks are labelled block by block.
-BLOCK = 2048
+#: Words of a block; a text of more than ``LONG_BLOCKS`` blocks is labelled block by block.
+BLOCK, LONG_BLOCKS = 2048, 16
 
 
-def letter_scripts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a letter begins at each byte, and a copy of the bytes with those outside letters set to 0.
+_LAST = np.array([last for last, _ in SCRIPTS])
+_SCRIPT = np.array([NAMES.index(name) if name else -1 for _, name in SCRIPTS], np.int8)
+#: Scripts of the characters of one or two bytes; the signs for multiplication and division lie among letters.
+_SHORT = _SCRIPT[np.searchsorted(_LAST, np.arange(0x800))]
+_SHORT[[0xD7, 0xF7]] = -1
 
-    The second result is ``data`` for letters; case is folded for A-Z.
-    """
+
+@dataclass
+class Letters:
+    """The letters of some bytes."""
+
+    begins: np.ndarray  # whether a letter begins at each byte
+    folded: np.ndarray  # the bytes of letters, A-Z as a-z; 0 for other characters
+    lead: np.ndarray    # where letters beyond ASCII begin
+    script: np.ndarray  # and their scripts
+
+
+def find_letters(data: np.ndarray) -> Letters:
     letter, fold = np.zeros(256, bool), np.zeros(256, np.uint32)
     fold[97:123] = fold[65:91] = np.arange(97, 123)
     letter[65:91] = letter[97:123] = True
     fold[128:] = np.arange(128, 256)
-    begins, here = letter[data], fold[data]
-    lead, script = _beyond_ascii(data)
-    begins[lead[script >= 0]] = True
-    for at in (lead[script < 0] + k for k in range(4)):
-        at = at[at < len(data)]
-        # The bytes of a symbol are its first and those from 0x80 to 0xBF that follow.
-        here[at[(data[at] < 0xC0) | np.isin(at, lead)]] = 0
-    return begins, here
-
-
-def _beyond_ascii(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where characters beyond ASCII begin, and their scripts; -1 for those that are no letters."""
+    begins, folded = letter[data], fold[data]
     lead = np.flatnonzero(data >= 0xC2)
     if not len(lead):
-        return lead, lead
-    b = data[np.minimum(lead[:, None] + np.arange(4), len(data) - 1)].astype(np.int32)
-    point = np.where(b[:, 0] < 0xE0, (b[:, 0] & 31) << 6 | b[:, 1] & 63,
-                     np.where(b[:, 0] < 0xF0, (b[:, 0] & 15) << 12 | (b[:, 1] & 63) << 6 | b[:, 2] & 63,
-                              (b[:, 0] & 7) << 18 | (b[:, 1] & 63) << 12 | (b[:, 2] & 63) << 6 | b[:, 3] & 63))
-    scripts = np.array([NAMES.index(name) if name else -1 for _, name in SCRIPTS])
-    found = scripts[np.searchsorted([last for last, _ in SCRIPTS], point)]
-    return lead, np.where((point == 0xD7) | (point == 0xF7), -1, found)
+        return Letters(begins, folded, lead, lead)
+    first = data[lead]
+    follow = lambda some, k: data[some + k].astype(np.int32) & 63
+    script = np.empty(len(lead), np.int8)
+    two, three, four = first < 0xE0, (first >= 0xE0) & (first < 0xF0), first >= 0xF0
+    script[two] = _SHORT[(first[two].astype(np.int32) & 31) << 6 | follow(lead[two], 1)]
+    for some, point in ((three, lambda at: (data[at].astype(np.int32) & 15) << 12 | follow(at, 1) << 6 | follow(at, 2)),
+                        (four, lambda at: (data[at].astype(np.int32) & 7) << 18 | follow(at, 1) << 12 | follow(at, 2) << 6 | follow(at, 3))):
+        if some.any():
+            script[some] = _SCRIPT[np.searchsorted(_LAST, point(lead[some]))]
+    known = script >= 0
+    begins[lead[known]] = True
+    for k, longer in enumerate((~known, ~known, ~known & (first >= 0xE0), ~known & four)):
+        folded[lead[longer] + k] = 0
+    return Letters(begins, folded, lead[known], script[known])
 
 
 def letter_grams(here: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -81,12 +90,11 @@ def letter_grams(here: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(here > 0, bucket, GRAMS).astype(np.int32)
 
 
-def word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def word_scripts(letters: Letters, starts: np.ndarray) -> np.ndarray:
     """Script of each word: that of its last letter in another script than Latin, else Latin."""
     out = np.zeros(len(starts), np.int64)
-    lead, script = _beyond_ascii(data)
-    lead, script = lead[script > 0], script[script > 0]
-    out[np.searchsorted(starts, lead, side="right") - 1] = script
+    other = letters.script > 0
+    out[np.searchsorted(starts, letters.lead[other], side="right") - 1] = letters.script[other]
     return out
 
 
@@ -118,8 +126,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", most_rows: in
                     chosen = part.filter(pa.array([x == name for x in labels]))
                     data, offsets = texts.text_bytes(chosen.column("text"))
                     total = found.setdefault(name, np.zeros(GRAMS + 1 + len(NAMES), np.int64))
-                    total[:GRAMS + 1] += np.bincount(letter_grams(letter_scripts(data)[1], offsets), minlength=GRAMS + 1)
-                    scripts = word_scripts(data, texts.word_spans(data, offsets)[0])
+                    letters = find_letters(data)
+                    total[:GRAMS + 1] += np.bincount(letter_grams(letters.folded, offsets), minlength=GRAMS + 1)
+                    scripts = word_scripts(letters, texts.word_spans(data, offsets)[0])
                     total[GRAMS + 1:] += np.bincount(scripts, minlength=len(NAMES))
         for name, total in found.items():
             at = np.flatnonzero(total)
@@ -219,14 +228,14 @@ def label_texts(model: Model, data: np.ndarray, offsets: np.ndarray, penalty: fl
     n = len(offsets) - 1
     if not len(starts):
         return np.zeros(n, int), np.zeros(n), text, text
-    begins, here = letter_scripts(data)
-    grams = letter_grams(here, offsets)
-    letters = np.add.reduceat(begins.astype(np.int64), starts)
+    found = find_letters(data)
+    grams = letter_grams(found.folded, offsets)
+    letters = np.add.reduceat(found.begins.astype(np.int64), starts)
     scores = np.column_stack([np.add.reduceat(table[grams], starts) for table in model.grams])
-    scores += model.written[word_scripts(data, starts)] * (letters > 0)[:, None]
+    scores += model.written[word_scripts(found, starts)] * (letters > 0)[:, None]
     lengths = np.bincount(text, minlength=n)
     first = np.cumsum(lengths) - lengths
-    long = lengths > 2 * BLOCK
+    long = lengths > LONG_BLOCKS * BLOCK
     path = best_path(scores, first[~long], lengths[~long], penalty)
     for k in np.flatnonzero(long):
         words = slice(first[k], first[k] + lengths[k])
