@@ -44,6 +44,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/wardline/runs/{purpose}-{uuid.uuid4().hex}"
 
 
+#: Stage copies that this process wrote.
+_stage_copies: list[str] = []
+
+
 def cut_lineage(df):
     """Write ``df`` as Parquet under the shared folder and continue from the stored copy.
 
@@ -54,9 +58,21 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = scratch_path(spark, "lineage")
     df.write.mode("errorifexists").parquet(path)
+    _stage_copies.append(path)
     return spark.read.parquet(path)
 
 
+def remove_stage_copies(spark: SparkSession) -> None:
+    """Remove the copies that ``cut_lineage`` wrote in this process.
+
+    Call it when the results of all jobs are stored: a frame that still reads
+    from a copy can't be evaluated afterwards.
+    """
+    while _stage_copies:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_stage_copies.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ship_by_value(module) -> None:
     """Pickle a module's functions by value, so executors need no installed copy.
 

@@ -2,7 +2,7 @@
 
 The feed is read with Structured Streaming's file source (declared schema,
 a few files per trigger). Each micro-batch is upserted with ``foreachBatch``:
-hourly rows go through the bucketed merge (validation, quarantine, winner per
+hourly rows go through the merge by ranges (validation, quarantine, winner per
 patient-hour), scores through a latest-emission upsert. Both upserts are
 idempotent, so when a restarted query replays a batch from its checkpoint
 nothing is lost or doubled. No watermark is used: late rows and corrections
@@ -59,7 +59,7 @@ def _run(stream: DataFrame, upsert, checkpoint: str) -> None:
 
 
 def maintain_clean_hours(spark: SparkSession, tables_dir: str, table_root: str, checkpoint: str) -> DataFrame:
-    """Stream the hourly feed into the bucketed clean table at ``table_root``; return its state.
+    """Stream the hourly feed into the clean table at ``table_root``; return its state.
 
     Resumes from ``checkpoint``: files already merged are not read again,
     and a batch replayed after a stop merges to the same content.
@@ -83,16 +83,16 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def maintain_latest_scores(spark: SparkSession, tables_dir: str, folder: str, checkpoint: str) -> DataFrame:
-    """Stream alert scores into a patient-bucketed table of each model's latest valid score per hour.
+    """Stream alert scores into a table of each model's latest valid score per hour.
 
-    Each micro-batch rewrites only the buckets of the patients it scores.
+    Each micro-batch rewrites only the ranges of the patients it scores.
     """
     root = f"{folder}/latest_scores"
     if storage.latest_commit(spark, root) is None:
-        merge.write_bucketed(spark.createDataFrame([], ALERT_SCORES_SCHEMA), root, "Paciente")
+        merge.write_ranges(spark.createDataFrame([], ALERT_SCORES_SCHEMA), root, "Paciente")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert_bucketed(batch, root, latest_scores)
+        merge.upsert_ranges(batch, root, latest_scores)
 
     _run(feed_stream(spark, tables_dir, "alert_scores", ALERT_SCORES_SCHEMA), upsert, checkpoint)
     return read_dataset(spark, root, ALERT_SCORES_SCHEMA)

@@ -76,12 +76,12 @@ def _maintain(spark: SparkSession, changes: DataFrame, root: str, checkpoint: st
     """Upsert revisions into the table at ``root``; return its present rows."""
     schema = changes.withColumn("revision", F.lit(0).cast("long")).schema
     if storage.latest_commit(spark, root) is None:
-        merge.write_bucketed(spark.createDataFrame([], schema), root, "Paciente")
+        merge.write_ranges(spark.createDataFrame([], schema), root, "Paciente")
     newest = Window.partitionBy("Paciente", "item").orderBy(F.desc("revision"))
     winners = lambda rows: rows.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert_bucketed(batch.withColumn("revision", F.lit(batch_id).cast("long")), root, winners)
+        merge.upsert_ranges(batch.withColumn("revision", F.lit(batch_id).cast("long")), root, winners)
 
     query = changes.writeStream.foreachBatch(upsert).outputMode("update").option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
