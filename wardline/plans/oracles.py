@@ -703,7 +703,66 @@ SELECT column_name, month, rows, observed, 1 - observed / rows AS missing_share,
 FROM months LEFT JOIN distances USING (column_name, month)
 """
 
+# Alerts one after the other: the next one is the first hour over the limit after 8 hours of silence.
+ALERT_THRESHOLD_SWEEP_SQL = SCORED_HOURS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, over_limit AS (SELECT S.*, l.limit_pct FROM S, (SELECT unnest(range(5, 100, 5))::INT AS limit_pct) l WHERE score >= limit_pct / 100),
+raised AS (
+  SELECT model_name, limit_pct, Paciente, min(ICULOS) AS ICULOS FROM over_limit GROUP BY ALL
+  UNION ALL
+  SELECT r.model_name, r.limit_pct, r.Paciente, min(o.ICULOS) FROM raised r JOIN over_limit o USING (model_name, limit_pct, Paciente)
+  WHERE o.ICULOS >= r.ICULOS + 8 GROUP BY ALL),
+septic AS (SELECT DISTINCT Paciente FROM H WHERE SepsisLabel = 1),
+models AS (SELECT model_name, count(*) AS rows, count(DISTINCT septic.Paciente) AS septic_patients
+           FROM S LEFT JOIN septic USING (Paciente) GROUP BY model_name)
+SELECT model_name, limit_pct, count(label) AS alerts, any_value(septic_patients) AS septic_patients,
+       count(DISTINCT CASE WHEN label = 1 THEN Paciente END) AS detected, count(*) FILTER (label = 0) AS false_alerts,
+       24 * count(*) FILTER (label = 0) / any_value(rows) AS false_alerts_per_day
+FROM models CROSS JOIN (SELECT unnest(range(5, 100, 5))::INT AS limit_pct)
+LEFT JOIN (SELECT raised.*, label FROM raised JOIN S USING (model_name, Paciente, ICULOS)) USING (model_name, limit_pct)
+GROUP BY model_name, limit_pct
+"""
+
+# The risk at a score is the largest, over all starts up to it, of the smallest mean label from there to any end after it.
+CALIBRATE_ALERT_SCORES_SQL = SCORED_HOURS_CTE + """
+, points AS (SELECT model_name, score, count(*) AS hours, count_if(label = 1) AS positives FROM S GROUP BY ALL),
+spans AS (
+  SELECT a.model_name, a.score AS first_score, b.score,
+         sum(b.positives) OVER w / sum(b.hours) OVER w AS share
+  FROM points a JOIN points b ON b.model_name = a.model_name AND b.score >= a.score
+  WINDOW w AS (PARTITION BY a.model_name, a.score ORDER BY b.score)),
+lowest AS (SELECT *, min(share) OVER (PARTITION BY model_name, first_score ORDER BY score DESC) AS low FROM spans)
+SELECT model_name, score, any_value(hours) AS hours, any_value(positives) AS positives, max(low) AS risk
+FROM points JOIN lowest USING (model_name, score) GROUP BY model_name, score
+"""
+
+PRE_ONSET_TRAJECTORIES_SQL = CLEAN_HOURS_CTE + f"""
+, people AS (
+  SELECT * FROM (
+    SELECT Paciente, arg_min(Age, ICULOS) FILTER (Age IS NOT NULL) AS Age, arg_min(Gender, ICULOS) FILTER (Gender IS NOT NULL) AS Gender,
+           min(ICULOS) FILTER (SepsisLabel = 1) AS onset
+    FROM H GROUP BY Paciente) WHERE Age IS NOT NULL AND Gender IS NOT NULL),
+controls AS (
+  SELECT o.Paciente, c.onset, row_number() OVER (PARTITION BY c.Paciente ORDER BY abs(o.Age - c.Age), o.Paciente) AS place
+  FROM people c JOIN people o ON o.Gender = c.Gender AND o.onset IS NULL
+  JOIN H ON H.Paciente = o.Paciente AND H.ICULOS = c.onset),
+chosen AS (SELECT Paciente, onset, 1 AS septic FROM people WHERE onset IS NOT NULL
+           UNION ALL SELECT Paciente, onset, 0 FROM controls WHERE place <= 4),
+near AS (
+  SELECT septic, (ICULOS - onset)::INT AS hour_offset,
+         H.* REPLACE (CASE WHEN wbc_unit = '10^3/uL' THEN WBC * 1000 ELSE WBC END AS WBC)
+  FROM chosen JOIN H USING (Paciente) LEFT JOIN hospitals USING (hospital_id) WHERE ICULOS - onset BETWEEN -24 AND 6),
+L AS (SELECT * FROM (SELECT septic, hour_offset, {", ".join(MEASUREMENTS)} FROM near)
+      UNPIVOT (value FOR column_name IN ({", ".join(MEASUREMENTS)})))
+SELECT column_name, hour_offset, count(value) FILTER (septic = 1) AS case_values, avg(value) FILTER (septic = 1) AS case_mean,
+       count(value) FILTER (septic = 0) AS control_values, avg(value) FILTER (septic = 0) AS control_mean
+FROM (SELECT unnest({list(MEASUREMENTS)}) AS column_name) CROSS JOIN (SELECT unnest(range(-24, 7))::INT AS hour_offset)
+LEFT JOIN L USING (column_name, hour_offset) GROUP BY ALL
+"""
+
 REPORTS: dict[str, str] = {
+    "alert_threshold_sweep": ALERT_THRESHOLD_SWEEP_SQL,
+    "calibrate_alert_scores": CALIBRATE_ALERT_SCORES_SQL,
+    "pre_onset_trajectories": PRE_ONSET_TRAJECTORIES_SQL,
     "stay_gap_report": STAY_GAP_REPORT_SQL,
     "monthly_feature_drift": MONTHLY_FEATURE_DRIFT_SQL,
     "wbc_unit_normalised_scores": WBC_UNIT_NORMALISED_SCORES_SQL,

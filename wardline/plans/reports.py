@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.scores import add_sirs
-from wardline.operators import evaluation, ingest, profiling
+from wardline.operators import alerts, evaluation, ingest, matching, profiling
 from wardline.plans import jobs
 from wardline.schema import MEASUREMENTS
 from wardline.sources.tables import read_table
 
 
+def hours_in_common_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean hours with the white cell count of all sites in cells/uL."""
+    sites = read_table(spark, tables_dir, "hospitals").select("hospital_id", "wbc_unit")
+    h = jobs.hours(spark, tables_dir).join(sites, "hospital_id", "left")
+    wbc = F.when(F.col("wbc_unit") == "10^3/uL", F.col("WBC") * 1000).otherwise(F.col("WBC"))
+    return h.withColumn("WBC", wbc).drop("wbc_unit")
+
+
 def wbc_unit_normalised_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SIRS of every clean hour with the white cell count of all sites in cells/uL.
 
     Without this, the WBC flag fires on every value of a site that reports
     thousands.
     """
-    sites = read_table(spark, tables_dir, "hospitals").select("hospital_id", "wbc_unit")
-    h = jobs.hours(spark, tables_dir).join(sites, "hospital_id", "left")
-    wbc = F.when(F.col("wbc_unit") == "10^3/uL", F.col("WBC") * 1000).otherwise(F.col("WBC"))
-    return add_sirs(h.withColumn("WBC", wbc)).select(
+    return add_sirs(hours_in_common_units(spark, tables_dir)).select(
         "Paciente", "ICULOS", "hospital_id", "WBC", "sirs_temp", "sirs_hr", "sirs_rr", "sirs_wbc", "sirs_score")
 
 
@@ -87,3 +92,25 @@ def stay_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's measurements have moved from those of the first month."""
     return profiling.monthly_drift(jobs.hours(spark, tables_dir), [*MEASUREMENTS, "Age"])
+
+
+def alert_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients caught and false alerts of each model at limits of 5 to 95 percent, to choose the limit."""
+    h = jobs.hours(spark, tables_dir)
+    scored = evaluation.scored_hours(read_table(spark, tables_dir, "alert_scores"), h)
+    return alerts.threshold_sweep(scored, h.where("SepsisLabel = 1"), list(range(5, 100, 5)))
+
+
+def calibrate_alert_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sepsis risk that each model's scores really carried, so that one limit means the same for all."""
+    return alerts.calibrated_risks(jobs.scored_hours(spark, tables_dir))
+
+
+def compare_alert_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one model beats another on the hours both scored, with an interval that respects patients."""
+    return alerts.compare_models(jobs.scored_hours(spark, tables_dir))
+
+
+def pre_onset_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each measurement moves before sepsis, in septic patients and in comparable ones."""
+    return matching.trajectories(hours_in_common_units(spark, tables_dir))
