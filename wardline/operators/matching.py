@@ -61,13 +61,13 @@ def trajectories(hours: DataFrame, before: int = 24, after: int = 6, controls: i
     offset = (F.col("ICULOS") - F.col("hour")).cast("int")
     seen = hours.select("Paciente", "ICULOS", *MEASUREMENTS).join(taking_part, "Paciente") \
         .withColumn("hour_offset", offset).where(F.col("hour_offset").between(-before, after))
-    sums = seen.groupBy("hour_offset").agg(*[
-        F.struct(*[x for side in ("case", "control") for mine in [F.when((F.col("side") == side) & F.col(c).isNotNull(), F.col("times"))]
-                   for x in (F.coalesce(F.sum(mine), F.lit(0)).alias(f"{side}_values"), F.sum(mine * F.col(c)).alias(f"{side}_sum"))]).alias(c)
-        for c in MEASUREMENTS])
-    grid = hours.sparkSession.range(-before, after + 1).select(F.col("id").cast("int").alias("hour_offset"))
-    long = grid.join(sums, "hour_offset", "left").unpivot(["hour_offset"], list(MEASUREMENTS), "column_name", "v")
-    values = lambda side: F.coalesce(F.col(f"v.{side}_values"), F.lit(0))
-    mean = lambda side: F.when(values(side) > 0, F.col(f"v.{side}_sum") / values(side))
-    return long.select("column_name", "hour_offset", values("case").alias("case_values"), mean("case").alias("case_mean"),
-                       values("control").alias("control_values"), mean("control").alias("control_mean"))
+    values = seen.unpivot(["hour_offset", "side", "times"], list(MEASUREMENTS), "column_name", "value").where("value IS NOT NULL")
+    sums = values.groupBy("column_name", "hour_offset").agg(*[
+        F.sum(F.when(F.col("side") == side, x)).alias(f"{side}_{name}")
+        for side in ("case", "control") for name, x in (("values", F.col("times")), ("sum", F.col("times") * F.col("value")))])
+    grid = hours.sparkSession.range(-before, after + 1).select(
+        F.explode(F.array(*map(F.lit, MEASUREMENTS))).alias("column_name"), F.col("id").cast("int").alias("hour_offset"))
+    return grid.join(sums, ["column_name", "hour_offset"], "left").select(
+        "column_name", "hour_offset", *[x for side in ("case", "control") for x in (
+            F.coalesce(f"{side}_values", F.lit(0)).alias(f"{side}_values"),
+            (F.col(f"{side}_sum") / F.col(f"{side}_values")).alias(f"{side}_mean"))])
