@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from wardline.llm import suffixes
@@ -50,3 +51,16 @@ def test_matches_plain_windows(spark, monkeypatch, most):
     want = Counter((r[0], *w) for r, w in zip(rows, brute(texts, 40)))
     assert Counter((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, len(r.spans)) for r in got) == want
     assert suffixes.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_strings_have_equal_anchors_in_batches_of_any_size(monkeypatch):
+    # Hashes that differ only in bits 20 to 31, so that ties are common.
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 256, 9000).astype(np.uint8)
+    monkeypatch.setattr(suffixes.texts, "span_hash", lambda sums, a, b, real=suffixes.texts.span_hash: real(sums, a, b) & np.uint64(0xFFF00000))
+    found = []
+    for before in (0, 3_000_000):
+        data = np.concatenate([rng.integers(0, 256, before).astype(np.uint8), passage])
+        text, *_, begin, size, place = suffixes.find_anchors(data, np.array([0, before, before + len(passage)]), 200)
+        found.append([(b, s, p) for t, b, s, p in zip(text, begin, size, place) if t == 1])
+    assert found[0] == found[1] and found[0]

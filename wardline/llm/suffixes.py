@@ -158,8 +158,9 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     sums = texts.prefix_sums(data)
     starts = np.arange(len(data) - ANCHOR + 1)
     hashes = texts.span_hash(sums, starts, starts + ANCHOR)
-    bits = np.uint64(len(data).bit_length())
-    low = hashes >> bits << bits | starts.astype(np.uint64)  # the place breaks ties and names the winner
+    # The place breaks ties and names the winner. Its share of the bits is fixed, so equal strings in any two batches agree.
+    bits = np.uint64(32)
+    low = hashes >> bits << bits | starts.astype(np.uint64)
     span, width = 1, length - ANCHOR + 1
     while span * 2 <= width:
         low = np.minimum(low[:-span], low[span:])
