@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from wardline.operators import alerts, matching
+from wardline.operators import alerts, ingest, matching
+from wardline.sources.tables import read_table
 
 SCORED = "model_name string, Paciente long, ICULOS int, label int, score double"
 
@@ -74,3 +75,11 @@ def test_controls_are_the_nearest_in_age(spark):
     for _, gender, hour, age in cases:
         able = sorted((abs(o[3] - age), o[0]) for o in others if o[1:3] == (gender, hour))
         assert got[gender, hour, age] == {o for _, o in able[:4]}
+
+
+def test_empty_tables(spark, small_dir):
+    none = spark.createDataFrame([], SCORED)
+    assert alerts.threshold_sweep(none, none, [50]).count() == alerts.compare_models(none).count() == 0
+    hours = ingest.clean_hours(read_table(spark, small_dir, "icu_hours").limit(0))
+    rows = matching.trajectories(hours).collect()
+    assert len(rows) == 682 and {(r.case_values, r.case_mean, r.control_values, r.control_mean) for r in rows} == {(0, None, 0, None)}
