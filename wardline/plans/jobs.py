@@ -599,7 +599,7 @@ def _streamed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stream_folders(spark: SparkSession, tables_dir: str, purpose: str, table: str = "icu_hours") -> tuple[str, str]:
     """Table and progress folders of a feed, the same in every run until a file of it is replaced."""
     name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    root = feed.table_folder(spark, tables_dir, table, stored_dir(spark, f"streams/{name}/{purpose}"))
+    root = feed.table_folder(spark, tables_dir, table, stored_dir(spark, f"streams-by-range/{name}/{purpose}"))
     return f"{root}/table", f"{root}/progress"
 
 
