@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.scores import add_scores
 from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest, splits
-from wardline.operators.knn import _fill_block
+from wardline.operators.knn import KnnBlock, _fill_block, knn_impute
 from wardline.operators.ordering import hash_bucket, ordered_scan
 
 SERIES = "Paciente long, ICULOS int, Day int, v double"
@@ -80,6 +80,30 @@ def test_nearest_rows_zero_distance_donors_take_all_weight():
     assert _fill_block(block, 5, "distance")[3, 1] == pytest.approx(30.0)
 
 
+def test_nearest_rows_of_many_stays_at_once():
+    rng = np.random.default_rng(3)
+    stays = [np.where(rng.random((n, 4)) < 0.5, np.nan, rng.integers(0, 9, (n, 4))) for n in (1, 2, 30, 31, 5, 300, 30, 1)]
+    stays.append(np.full((3, 4), np.nan))
+    starts = np.cumsum([0, *map(len, stays[:-1])])
+    for k, weights in ((3, "uniform"), (5, "distance")):
+        alone = np.concatenate([_fill_block(stay, k, weights) for stay in stays])
+        np.testing.assert_allclose(_fill_block(np.concatenate(stays), k, weights, starts), alone)
+
+
+def test_nearest_rows_take_a_stay_across_batches(spark):
+    # A stay of 25 rows reaches over several batches of 10 rows.
+    rows = [(p, i + 1, float(i) if i % 5 else None, float(i)) for p in (1, 2, 3) for i in range(25)]
+    df = spark.createDataFrame(rows, "Paciente long, ICULOS int, a double, b double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        got = knn_impute(df, (KnnBlock(("a", "b"), 2, "uniform"),)).orderBy("Paciente", "ICULOS").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [r.a for r in got] == 3 * [1.5 if i == 0 else float(i) for i in range(25)]
+
+
 def _scores_frame(spark, rows):
     schema = "Temp double, HR double, Resp double, WBC double, SBP double"
     return add_scores(spark.createDataFrame(rows, schema)).collect()
