@@ -104,6 +104,21 @@ def test_nearest_rows_take_a_stay_across_batches(spark):
     assert [r.a for r in got] == 3 * [1.5 if i == 0 else float(i) for i in range(25)]
 
 
+def test_correlation_difference_computes_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    rows = [(m, float(i), float(i * i % 7), None) for m in ("one", "two") for i in range(20)]
+    df = spark.createDataFrame(rows, "method string, a double, b double, c double")
+    got = diagnostics.correlation_difference(df.mapInPandas(count, df.schema), ["a", "b", "c"], "one").collect()
+    assert seen.value == len(rows)
+    assert len(got) == 9 and {r["diff"] for r in got} == {0.0, None}
+
+
 def _scores_frame(spark, rows):
     schema = "Temp double, HR double, Resp double, WBC double, SBP double"
     return add_scores(spark.createDataFrame(rows, schema)).collect()

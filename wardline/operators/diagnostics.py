@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.ordering import edge_bucket, ordered_scan, quantile_edges
 from wardline.schema import CLINICAL, Roles
-from wardline.session import ship_by_value
+from wardline.session import cut_lineage, ship_by_value
 
 
 def stack_variants(variants: dict[str, DataFrame], column: str, roles: Roles = CLINICAL) -> DataFrame:
@@ -154,27 +154,42 @@ def _pair_sums(values: np.ndarray) -> dict[str, np.ndarray]:
     return dict(zip(_SUMS, (n, mean, mean.T, saa, saa.T, sab, low, high)))
 
 
+def _add_sums(one: dict[str, np.ndarray], two: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The pair sums of two sets of rows together."""
+    n = one["n"] + two["n"]
+    share = two["n"] / np.maximum(n, 1)
+    away = {s: two[f"mean_{s}"] - one[f"mean_{s}"] for s in "ab"}
+    return {"n": n, "low": np.minimum(one["low"], two["low"]), "high": np.maximum(one["high"], two["high"])} | {
+        f"mean_{s}": np.where(one["n"] > 0, one[f"mean_{s}"] + share * away[s], two[f"mean_{s}"]) for s in "ab"} | {
+        f"s{a}{b}": one[f"s{a}{b}"] + two[f"s{a}{b}"] + one["n"] * share * away[a] * away[b] for a, b in ("aa", "bb", "ab")}
+
+
 def correlation_matrix(df: DataFrame, columns, group_cols=()) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered column pair.
 
-    Each batch of rows gives a few small matrices (counts, means, centred sums
-    over the rows where both columns are present), which Spark then merges.
-    NULL when n < 2 or a column is constant over the pair's rows.
+    Each task gives a few small matrices (counts, means, centred sums over the
+    rows where both columns are present). They are stored, so that ``df`` is
+    computed once, and Spark then merges them. NULL when n < 2 or a column is
+    constant over the pair's rows.
     """
     columns, group_cols = list(columns), list(group_cols)
     k = len(columns)
     names = ["_group", "_pair", *_SUMS]
 
     def run(frames):
+        found: dict[str, dict[str, np.ndarray]] = {}
         for frame in frames:
             for group, f in frame.groupby("_group"):
                 sums = _pair_sums(f[columns].to_numpy(float, na_value=np.nan))
-                yield pd.DataFrame({"_group": group, "_pair": range(k * k)} | {s: sums[s].ravel() for s in _SUMS})[names]
+                found[group] = _add_sums(found[group], sums) if group in found else sums
+        for group, sums in found.items():
+            yield pd.DataFrame({"_group": group, "_pair": range(k * k)} | {s: sums[s].ravel() for s in _SUMS})[names]
 
     # Groups are few (such as imputation methods); their values travel as one string.
     group = F.to_json(F.struct(*group_cols)) if group_cols else F.lit("{}")
-    parts = df.select(group.alias("_group"), *[F.col(c).cast("double").alias(c) for c in columns]) \
-        .mapInPandas(run, "_group string, _pair int, " + ", ".join(f"{s} double" for s in _SUMS)).where("n > 0")
+    stored = cut_lineage(df.select(group.alias("_group"), *[F.col(c).cast("double").alias(c) for c in columns])
+                         .mapInPandas(run, "_group string, _pair int, " + ", ".join(f"{s} double" for s in _SUMS)))
+    parts = stored.where("n > 0")
     pair = Window.partitionBy("_group", "_pair")
     away = {s: F.col(f"mean_{s}") - F.sum(F.col("n") * F.col(f"mean_{s}")).over(pair) / F.sum("n").over(pair) for s in "ab"}
     merged = parts.select("*", *[c.alias(f"away_{s}") for s, c in away.items()]).groupBy("_group", "_pair").agg(
@@ -182,7 +197,11 @@ def correlation_matrix(df: DataFrame, columns, group_cols=()) -> DataFrame:
         *[F.sum(F.col(f"s{a}{b}") + F.col("n") * F.col(f"away_{a}") * F.col(f"away_{b}")).alias(f"s{a}{b}") for a, b in ("aa", "bb", "ab")])
 
     spark = df.sparkSession
-    groups = df.select(group.alias("_group"), *group_cols).distinct() if group_cols else spark.createDataFrame([("{}",)], "_group string")
+    if group_cols:
+        values = F.from_json("_group", df.select(*group_cols).schema)
+        groups = stored.select("_group").distinct().select("_group", *[values[c].alias(c) for c in group_cols])
+    else:
+        groups = spark.createDataFrame([("{}",)], "_group string")
     wanted = groups.crossJoin(F.broadcast(spark.createDataFrame(
         [(i * k + j, j * k + i, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
         "_pair int, _mirror int, col_a string, col_b string")))
