@@ -27,3 +27,16 @@ def test_scores_separate_held_out_documents(spark):
     one_kind = ranking.fit(measured.where("quality = 1"))
     assert {r.s for r in measured.select(one_kind.score(F.col("features")).alias("s")).collect()} == {0.7}
     assert ranking.with_features(docs.limit(0)).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    # Rows with one feature that tells good from bad; 30,000 differ from each other.
+    n = ranking.N_FEATURES
+    bad = F.col("id") % 4 == 0
+    feature = F.when(bad, F.col("id") / 1e6).otherwise(1 + F.col("id") / 1e6)
+    rows = spark.range(30_000).select((~bad).cast("int").alias("quality"), F.array(feature, *[F.lit(0.0)] * (n - 1)).alias("features"))
+    ranker = ranking.fit(rows)
+    # The threshold lies between the highest bad and the lowest good row of all.
+    edge = (29_996 / 1e6 + 1 + 1 / 1e6) / 2
+    assert abs(ranker.threshold - ranker.weights[0] * edge) < 1e-9
+    assert ranker.weights[0] > 0
