@@ -37,6 +37,17 @@ def test_folder_table_streams_in_batches_and_resumes(spark, small_dir):
     assert rejected.count() == rejected.select("record_id").distinct().count() == ingest.quarantine(raw).count() > 0
 
 
+def test_backlog_of_many_files_is_merged_at_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="wardline-feed-")
+    raw = read_table(spark, small_dir, "icu_hours").where("Paciente % 4 = 0")
+    raw.repartition(20).write.parquet(f"{folder}/icu_hours.parquet")
+    table = feed.maintain_clean_hours(spark, folder, f"{folder}/table", f"{folder}/progress")
+    want = ingest.clean_hours(raw)
+    assert table.count() == want.count() > 0
+    assert table.select(want.columns).exceptAll(want).count() == 0
+    assert len([name for name in os.listdir(f"{folder}/table") if name.startswith("data-")]) == 1
+
+
 def test_input_version_sees_moved_values_and_new_files(spark):
     a = spark.createDataFrame([(5, None)], "x int, y int")
     b = spark.createDataFrame([(None, 5)], "x int, y int")

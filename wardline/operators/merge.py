@@ -42,8 +42,8 @@ def _range(key_col: str, width: int) -> Column:
 
 
 def _write_ranges(df: DataFrame, root: str, key_col: str, width: int) -> dict[int, str]:
-    """Store rows by range; Spark deals them so that a range becomes few files and a large one several."""
-    ranged = df.withColumn(RANGE, _range(key_col, width)).hint("rebalance", RANGE)
+    """Store rows that lie in the order of ``key_col`` over tasks, so that a range becomes few files."""
+    ranged = df.withColumn(RANGE, _range(key_col, width))
     return _range_paths(df.sparkSession, root, _write_data(ranged, root, [RANGE]))
 
 
@@ -60,13 +60,16 @@ def write_ranges(df: DataFrame, root: str, key_col: str, keys_per_range: int = K
     decides. To fit them to a table that became much denser, store it anew.
     """
     width = _range_width(df, key_col, keys_per_range)
-    return _commit(df.sparkSession, root, _write_ranges(df, root, key_col, width) if width else {},
+    return _commit(df.sparkSession, root, _write_ranges(df.repartitionByRange(key_col), root, key_col, width) if width else {},
                    {"key": key_col, "keys_per_range": keys_per_range, "width": width, "schema": df.schema.json()})
 
 
 def upsert_ranges(incoming: DataFrame, root: str, winners) -> DataFrame:
     """Rewrite only the ranges ``incoming`` touches: stored rows plus incoming rows, reduced by
-    ``winners`` (a function of the combined frame returning one row per key); commit the result."""
+    ``winners`` (a function of the combined frame returning one row per key); commit the result.
+
+    Rows are dealt by ranges of the key once, which serves both ``winners``, if it works
+    within single values of the key, and the stored ranges."""
     spark = incoming.sparkSession
     state = storage.latest_commit(spark, root)
     if state is None or state.get("mode") != "ranges":
@@ -84,7 +87,7 @@ def upsert_ranges(incoming: DataFrame, root: str, winners) -> DataFrame:
     if replaced:
         combined = spark.read.schema(schema).parquet(*replaced).unionByName(incoming)
     if touched:
-        paths |= _write_ranges(winners(combined), root, key_col, width)
+        paths |= _write_ranges(winners(combined.repartitionByRange(key_col)), root, key_col, width)
     return _commit(spark, root, paths, {**state, "width": width})
 
 

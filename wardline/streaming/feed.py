@@ -1,7 +1,9 @@
 """Continuous upkeep of the clean hourly table and of the latest alert scores.
 
-The feed is read with Structured Streaming's file source (declared schema,
-a few files per trigger). Each micro-batch is upserted with ``foreachBatch``:
+The feed is read with Structured Streaming's file source (declared schema). All
+files that wait form one micro-batch, as each merge rewrites the stored ranges that
+it touches: in small batches, a long backlog would rewrite the table again and
+again. Each micro-batch is upserted with ``foreachBatch``:
 hourly rows go through the merge by ranges (validation, quarantine, winner per
 patient-hour), scores through a latest-emission upsert. Both upserts are
 idempotent, so when a restarted query replays a batch from its checkpoint
@@ -25,9 +27,9 @@ from wardline.sources.snapshots import read_dataset
 from wardline.sources.tables import read_table, table_path
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema, files_per_trigger: int = 16) -> DataFrame:
+def feed_stream(spark: SparkSession, tables_dir: str, table: str, schema) -> DataFrame:
     """A streaming read of one table in ``tables_dir``, stored as a file or as a folder of files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
     path = table_path(tables_dir, table)
     if storage.is_folder(spark, path):
         return reader.parquet(path)
