@@ -12,6 +12,8 @@ from wardline.functions.scores import add_scores
 from wardline.operators import cohorts, diagnostics, evaluation, fills, ingest, splits
 from wardline.operators.knn import KnnBlock, _fill_block, knn_impute
 from wardline.operators.ordering import hash_bucket, ordered_scan
+from wardline.plans import prepare
+from wardline.schema import MEASUREMENTS
 
 SERIES = "Paciente long, ICULOS int, Day int, v double"
 
@@ -58,6 +60,16 @@ def test_mean_strategy_uses_the_mean_after_interpolation(spark):
     assert column(out)[-1] == 40.0
 
 
+def test_prepared_rows_are_filled_only_once(spark):
+    """The means and the rows read one stored copy of the filled stays, so no window runs again."""
+    rows = [(1, 1, 1, 10.0), (1, 2, 1, None), (1, 3, 1, 30.0), (2, 1, 1, None)]
+    df = spark.createDataFrame(rows, SERIES)
+    df = df.select("*", *[F.col("v").alias(c) for c in MEASUREMENTS])
+    found = prepare.impute(df, "mean")
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["HR"] for r in found.orderBy("Paciente", "ICULOS").collect()] == [10, 20, 30, 20]
+
+
 def test_neighbour_mean_follows_the_in_place_loop(spark):
     df = series(spark, [None, 80, None, 90, None, None, 100, None])
     assert column(fills.neighbor_mean_fill(df, ["v"])) == [0, 80, 85, 90, 0, 50, 100, 0]
