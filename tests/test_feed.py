@@ -116,3 +116,14 @@ def test_prepared_rows_keep_patients_together(spark, small_dir):
     assert positive.where(F.abs(F.col("weight") - expected) > 1e-9).count() == 0
     counts = jobs.prepared_stratum_counts(spark, small_dir)
     assert counts.where("subset = 'all'").agg(F.sum("patients")).first()[0] == rows.select("Paciente").distinct().count()
+
+
+def test_site_census_makes_patients_distinct_once(spark, small_dir):
+    """Both counts of patients come from one pass, without a copy of the rows for each."""
+    census = jobs.stream_site_hourly_census(spark, small_dir)
+    assert "Expand" not in census._jdf.queryExecution().optimizedPlan().toString()
+    septic = F.when(F.col("SepsisLabel") == 1, F.col("Paciente"))
+    want = jobs.hours(spark, small_dir).groupBy("hospital_id", F.date_trunc("hour", "charted_at").cast("timestamp_ntz").alias("hour_start")) \
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("Paciente").alias("patients"), F.countDistinct(septic).alias("septic_patients"))
+    assert census.count() == want.count() > 0
+    assert census.exceptAll(want).count() == 0
