@@ -41,6 +41,19 @@ def test_late_lab_revises_only_the_rows_it_reaches(spark):
     assert got.count() == 31
 
 
+def test_a_batch_goes_through_its_stays_once(spark, monkeypatch):
+    feed, calls, derive = Feed(spark), spark.sparkContext.accumulator(0), stays.carried_labs
+
+    def counted(stay):
+        calls.add(1)
+        return derive(stay)
+
+    monkeypatch.setattr(stays, "carried_labs", counted)
+    feed.add([delivered(1, 1, 1, 0, pH=7.1), delivered(2, 2, 1, 0, pH=7.2)])
+    assert stays.maintain_carried_labs(spark, feed.dir, f"{feed.dir}/labs", f"{feed.dir}/progress").count() == 2
+    assert calls.value == 4  # two stays, each before and after the batch
+
+
 def test_correction_lowers_each_flag(spark):
     feed = Feed(spark)
     run = lambda: {r["Paciente"]: (r["label_flag"], r["qsofa_flag"], r["sirs_flag"], r["revision"]) for r in

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from wardline.functions.scores import add_scores
 from wardline.operators import ingest, merge
 from wardline.schema import ICU_HOURS_SCHEMA, LABS
-from wardline.session import ship_by_value
+from wardline.session import cut_lineage, ship_by_value
 from wardline.sources import storage
 from wardline.sources.snapshots import read_dataset
 from wardline.streaming import feed
@@ -49,27 +49,29 @@ def revisions(stream: DataFrame, columns: list[str], derive, schema: str) -> Dat
 
     ``derive`` maps a stay, ``{hour: values of columns}``, to its derived rows.
     """
-    names = [part.split()[0] for part in schema.split(", ")]
+    names, kinds = zip(*[part.split() for part in schema.split(", ")])
 
     def run(key, frames, state):
         stay = {int(h): v for h, v in json.loads(state.get[0]).items()} if state.exists else {}
         before = derive({h: v[1] for h, v in stay.items()})
         for frame in frames:
-            values = frame[columns].astype(object).where(frame[columns].notna(), None).to_numpy().tolist()
-            for hour, received, record, own in zip(frame["ICULOS"], frame["received"], frame["record_id"], values):
-                version = [int(received), int(record)]
-                if int(hour) not in stay or version > stay[int(hour)][0]:
-                    stay[int(hour)] = [version, own]
+            for hour, received, record, own in zip(*[frame[c].tolist() for c in ("ICULOS", "received", "record_id", "own")]):
+                version = [received, record]
+                if hour not in stay or version > stay[hour][0]:
+                    stay[hour] = [version, [None if v != v else v for v in own.tolist()]]
         after = derive({h: v[1] for h, v in stay.items()})
         state.update((json.dumps(stay),))
-        changed = [[key[0], item, *row] for item, row in after.items() if before.get(item) != row]
+        changed = {item: row for item, row in after.items() if before.get(item) != row}
         if changed:
-            yield pd.DataFrame(changed, columns=["Paciente", "item", *names])
+            yield pd.DataFrame({"Paciente": key[0], "item": list(changed), "derived": list(changed.values())})
 
     received = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
-    rows = stream.select("Paciente", "ICULOS", received.alias("received"), "record_id", *columns)
+    # One array in place of many columns: most stays are short, and each column of each costs time.
+    own = F.array(*[F.col(c).cast("double") for c in columns])
+    rows = stream.select("Paciente", "ICULOS", received.alias("received"), "record_id", own.alias("own"))
     return rows.groupBy("Paciente").applyInPandasWithState(
-        run, f"Paciente long, item int, {schema}", "stay string", "update", GroupStateTimeout.NoTimeout)
+        run, "Paciente long, item int, derived array<double>", "stay string", "update", GroupStateTimeout.NoTimeout) \
+        .select("Paciente", "item", *[F.get("derived", F.lit(i)).cast(kind).alias(n) for i, (n, kind) in enumerate(zip(names, kinds))])
 
 
 def _maintain(spark: SparkSession, changes: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -81,7 +83,8 @@ def _maintain(spark: SparkSession, changes: DataFrame, root: str, checkpoint: st
     winners = lambda rows: rows.withColumn("_place", F.row_number().over(newest)).where("_place = 1").drop("_place")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert_ranges(batch.withColumn("revision", F.lit(batch_id).cast("long")), root, winners)
+        # The merge reads its rows several times; each time, an unstored batch would go through all stays again.
+        merge.upsert_ranges(cut_lineage(batch.withColumn("revision", F.lit(batch_id).cast("long"))), root, winners)
 
     query = changes.writeStream.foreachBatch(upsert).outputMode("update").option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
