@@ -136,6 +136,15 @@ def _scores_frame(spark, rows):
     return add_scores(spark.createDataFrame(rows, schema)).collect()
 
 
+def test_variant_summary_needs_no_join(spark):
+    rows = diagnostics.with_gaps(spark.createDataFrame([(1, 1, 4.0, None), (1, 2, None, None)], "Paciente long, ICULOS int, a double, b double"), "ab")
+    found = diagnostics.variant_summary(rows, {"zero": rows.fillna(0.0, ["a"])}, "ab")
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["method"], r["column_name"]): (r["n"], r["mean"], r["max"], r["filled"]) for r in found.collect()} == {
+        ("original", "a"): (1, 4.0, 4.0, 0), ("original", "b"): (0, None, None, 0),
+        ("zero", "a"): (2, 2.0, 4.0, 1), ("zero", "b"): (0, None, None, 0)}
+
+
 def test_scores_at_the_limits(spark):
     nan = float("nan")
     edge, high, empty, nans = _scores_frame(spark, [

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.ordering import edge_bucket, ordered_scan, quantile_edges
@@ -222,28 +223,30 @@ def correlation_difference(stacked_wide: DataFrame, columns, base: str) -> DataF
         "method", "col_a", "col_b", (F.col("corr") - F.col("_base")).alias("diff"))
 
 
+def with_gaps(df: DataFrame, columns) -> DataFrame:
+    """Add ``gaps``, a number whose i-th bit says that the i-th of ``columns`` is NULL; imputations pass it through."""
+    bits = [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(columns)]
+    return df.withColumn("gaps", reduce(Column.bitwiseOR, bits))
+
+
 def variant_summary(original: DataFrame, variants: dict[str, DataFrame], columns,
                     roles: Roles = CLINICAL) -> DataFrame:
-    """Per (method, column): n, mean, sample stddev, min, max and cells filled by the method."""
+    """Per (method, column): n, mean, sample stddev, min, max and cells filled by the method.
+
+    ``original`` comes from ``with_gaps`` and each variant was imputed from it, so every
+    row knows its own former gaps and none is looked up. Rows of variants need a key.
+    """
     columns = list(columns)
-    key = [roles.entity, roles.order]
-    was_null = original.select(*key, *[F.col(c).isNull().alias(f"_null_{c}") for c in columns])
-    frames = [original.select(F.lit("original").alias("method"), *key, *columns,
-                              *[F.lit(False).alias(f"_null_{c}") for c in columns])]
-    for name, df in variants.items():
-        frames.append(df.select(F.lit(name).alias("method"), *key, *columns).join(was_null, key))
-    stacked = frames[0]
-    for f in frames[1:]:
-        stacked = stacked.unionByName(f)
-    aggs = [F.struct(F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
-                     F.min(c).alias("min"), F.max(c).alias("max"),
-                     F.count_if(F.col(f"_null_{c}") & F.col(c).isNotNull()).alias("filled")).alias(c)
-            for c in columns]
-    wide = stacked.groupBy("method").agg(*aggs)
-    long = wide.unpivot(["method"], columns, "column_name", "_s")
-    return long.select("method", "column_name", F.col("_s.n").cast("long").alias("n"), F.col("_s.mean").alias("mean"),
-                       F.col("_s.stddev").alias("stddev"), F.col("_s.min").alias("min"), F.col("_s.max").alias("max"),
-                       F.col("_s.filled").cast("long").alias("filled"))
+    frames = {"original": original} | {name: df.dropna(subset=[roles.entity, roles.order]) for name, df in variants.items()}
+    stacked = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("method"), "gaps", *columns) for name, df in frames.items()])
+    # One row for each cell: grouping these is faster than six aggregates for each of many columns.
+    cells = stacked.select("method", "gaps", F.posexplode(F.array(*columns)).alias("place", "value"))
+    was_null = F.expr("shiftright(gaps, place)").bitwiseAND(F.lit(1)) == 1
+    found = cells.groupBy("method", "place").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"), F.count_if(was_null & F.col("value").isNotNull()).alias("filled"))
+    name = F.get(F.array(*[F.lit(c) for c in columns]), F.col("place"))
+    return found.select("method", name.alias("column_name"), "n", "mean", "stddev", "min", "max", "filled")
 
 
 ship_by_value(sys.modules[__name__])
